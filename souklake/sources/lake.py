@@ -126,6 +126,27 @@ class Lake:
         for day in sorted(set(run_days) - written):
             self._empty_partition(layer, table, day, T.StructType(data_fields), partition_cols)
 
+    def merge(self, df: DataFrame, layer: str, table: str, keys: Sequence[str]) -> DataFrame:
+        """Upsert ``df`` into a table keyed by ``keys``: its rows replace stored
+        rows with the same key and new keys are inserted. Merging the same rows
+        again changes nothing.
+
+        The merged result is checkpointed to the shared folder before it
+        replaces the table, so the write does not read the files it overwrites.
+        """
+        from souklake.session import ensure_checkpoint_dir
+
+        path = self.path(layer, table)
+        if self.exists(layer, table):
+            self.check_schema(df, layer, table)
+            old = self.read(layer, table, df.schema)
+            merged = old.join(df.select(*keys).distinct(), list(keys), "left_anti").unionByName(df)
+        else:
+            merged = df
+        ensure_checkpoint_dir(self.spark)
+        merged.checkpoint(eager=True).write.format(self.fmt).mode("overwrite").save(path)
+        return self.read(layer, table, df.schema)
+
     def _empty_partition(self, layer, table, day, data_schema, partition_cols) -> None:
         if len(partition_cols) != 3:
             return
