@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from souklake.functions.columns import as_date, money_out, on_days, parse_order_time
 from souklake.plans import gold, report, silver
@@ -16,6 +17,7 @@ from souklake.sources import tables
 from souklake.sources.lake import Lake
 
 DEFAULT_DAY = "2024-03-06"
+S_DONE = T.StructType([T.StructField("day", T.DateType())])
 
 SILVER_LINE_COLUMNS = [
     "order_id",
@@ -199,3 +201,46 @@ def daily_report(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, l
     refresh_day(lake, tables.order_feed(spark, tables_dir), tables.catalog_cards(spark, tables_dir), d)
     return report.daily_report(lake, d)
 
+
+
+# ---- incremental gold ---------------------------------------------------------------------
+DONE_DAYS = "processed_days"
+
+
+def _done_days(lake: Lake) -> set[dt.date]:
+    if not lake.exists("state", DONE_DAYS):
+        return set()
+    return {r[0] for r in lake.read("state", DONE_DAYS, S_DONE).select("day").collect()}
+
+
+def spending_by_city_days(feed: DataFrame, cards: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Gold spending by city for several landing days in one plan (decimal sums)."""
+    orders = silver.landed_on_days(feed, days)
+    prods = silver.products(silver.landed_on_days(cards, days))
+    lines = silver.lines_dated_run_day(silver.order_lines(orders, prods))
+    return gold.spending_by_city(lines, silver.customers(orders)).drop("landed_on")
+
+
+def incremental_daily_gold(spark: SparkSession, tables_dir: str, lake_root: str | None = None,
+                           days_per_run: int | None = None, chunk_days: int = 7) -> DataFrame:
+    """Process the landing days not yet marked done, in date order, and return the
+    gold spending by city of every processed day.
+
+    A chunk of days is written (replacing those days) before its days are
+    marked done in a state table, so a run stopped at any point resumes without
+    repeating or skipping a day. ``days_per_run`` limits the days one run takes.
+    """
+    lake = open_lake(spark, "incremental_daily_gold", lake_root)
+    feed = tables.order_feed(spark, tables_dir)
+    cards = tables.catalog_cards(spark, tables_dir)
+    pending = [d for d in landing_days(feed) if d not in _done_days(lake)]
+    if days_per_run is not None:
+        pending = pending[:days_per_run]
+    for i in range(0, len(pending), chunk_days):
+        chunk = pending[i : i + chunk_days]
+        lake.replace_days(spending_by_city_days(feed, cards, chunk), "gold", "spending_by_city", chunk)
+        lake.append(spark.createDataFrame([(d,) for d in chunk], S_DONE), "state", DONE_DAYS, partition_cols=())
+    if not lake.exists("gold", "spending_by_city"):
+        return spark.createDataFrame([], "city string, spending_by_city double, year int, month int, day int")
+    out = lake.read("gold", "spending_by_city", S.GOLD_SPENDING_BY_CITY)
+    return out.withColumn("spending_by_city", money_out("spending_by_city"))

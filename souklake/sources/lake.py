@@ -91,7 +91,10 @@ class Lake:
     def append(self, df: DataFrame, layer: str, table: str, partition_cols: Sequence[str] = DAY_COLS) -> None:
         """Append rows; creates the table on first write."""
         self.check_schema(df, layer, table)
-        df.write.format(self.fmt).mode("append").partitionBy(*partition_cols).save(self.path(layer, table))
+        w = df.write.format(self.fmt).mode("append")
+        if partition_cols:
+            w = w.partitionBy(*partition_cols)
+        w.save(self.path(layer, table))
 
     def replace_days(
         self,
