@@ -70,8 +70,16 @@ def product_recommendations(spark: SparkSession, tables_dir: str, top: int = 10,
     Customer and SKU ids are mapped to dense integers with a distributed index,
     not a driver-side dictionary.
     """
-    ensure_checkpoint_dir(spark)
     items = _clean_items(spark, tables_dir).where(F.col("customer_id").isNotNull())
+    return recommend(items, top, rank, max_iter, reg, alpha, seed)
+
+
+def recommend(items: DataFrame, top: int = 10, rank: int = 16, max_iter: int = 10, reg: float = 0.05,
+              alpha: float = 10.0, seed: int = 5) -> DataFrame:
+    """ALS recommendations from purchased items ``(customer_id, sku)``; units bought
+    are the implicit feedback."""
+    spark = items.sparkSession
+    ensure_checkpoint_dir(spark)
     ratings = items.groupBy("customer_id", "sku").agg(F.count(F.lit(1)).cast("float").alias("units"))
     users = global_index(ratings.select("customer_id").distinct(), [F.col("customer_id")], "user")
     prods = global_index(ratings.select("sku").distinct(), [F.col("sku")], "item")
