@@ -252,34 +252,39 @@ def approx_top_skus(spark: SparkSession, tables_dir: str, share: float = 0.01) -
         .groupBy(normalize_sku("_raw").alias("product_sku"))
         .agg(F.count(F.lit(1)).alias("units"))
     )
-    total = F.sum("units").over(Window.partitionBy())
-    return units.withColumn("_n", total).where(F.col("units") >= share * F.col("_n")).select("product_sku", "units")
+    # The grand total is one number.
+    total = units.agg(F.sum("units")).first()[0] or 0
+    return units.where(F.col("units") >= F.lit(share * total))
 
 
-def stratified_order_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 11) -> DataFrame:
-    """About ``fraction`` of the clean orders of every city stratum, repeatable by seed.
+def stratified_order_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 11,
+                            buckets: int = 1 << 20) -> DataFrame:
+    """Exactly round(fraction x n) clean orders of every city stratum of n orders,
+    repeatable by seed.
 
-    Each order gets a hash-based uniform number. Every stratum keeps exactly
-    round(fraction x n) orders: the ones with the smallest numbers, found among a
-    slightly larger Bernoulli pre-sample so no stratum is sorted whole.
+    Each order gets a hash-based uniform number u and the orders with the
+    smallest u are kept. Counts per (stratum, u-bucket) are combined map-side;
+    a window over those counts finds each stratum's boundary bucket, and only
+    the few orders of that bucket are ranked. No stratum is sorted whole.
     """
     o = _clean(spark, tables_dir).withColumn("stratum", trim_lower("city"))
-    u = (F.pmod(F.xxhash64(F.lit(seed), F.col("order_id")), F.lit(1 << 40)) / F.lit(float(1 << 40))).alias("_u")
-    o = o.withColumn("_u", u)
-    sizes = o.groupBy("stratum").agg(F.count(F.lit(1)).alias("_n"))
-    sizes = sizes.withColumns(
-        {
-            "_k": F.round(F.col("_n") * fraction).cast("long"),
-            "_rate": F.least(
-                F.lit(1.0),
-                F.lit(fraction) + F.lit(6.0) * F.sqrt(F.lit(fraction * (1 - fraction)) / F.col("_n")) + F.lit(10.0) / F.col("_n"),
-            ),
-        }
+    u = F.pmod(F.xxhash64(F.lit(seed), F.col("order_id")), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    o = o.withColumns({"_u": u, "_b": F.floor(u * buckets).cast("long")})
+    counts = o.groupBy("stratum", "_b").agg(F.count(F.lit(1)).alias("_c"))
+    per = Window.partitionBy("stratum")
+    upto = per.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = counts.withColumns(
+        {"_k": F.round(F.sum("_c").over(per) * fraction).cast("long"), "_cum": F.sum("_c").over(upto)}
+    ).withColumn("_before", F.col("_cum") - F.col("_c"))
+    # The boundary bucket of a stratum holds its k-th smallest u.
+    bounds = cum.where((F.col("_before") < F.col("_k")) & (F.col("_cum") >= F.col("_k"))).select(
+        "stratum", F.col("_b").alias("_edge"), (F.col("_k") - F.col("_before")).alias("_need")
     )
-    pre = o.join(sizes, o["stratum"].eqNullSafe(sizes["stratum"])).drop(sizes["stratum"]).where(F.col("_u") < F.col("_rate"))
-    w = Window.partitionBy("stratum").orderBy("_u", "order_id")
-    return (
-        pre.withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") <= F.col("_k"))
-        .select("order_id", "customer_id", "order_date", "products", "stratum")
+    tagged = o.join(bounds, o["stratum"].eqNullSafe(bounds["stratum"])).drop(bounds["stratum"])
+    inside = tagged.where(F.col("_b") < F.col("_edge"))
+    edge = tagged.where(F.col("_b") == F.col("_edge"))
+    edge = edge.withColumn("_r", F.row_number().over(Window.partitionBy("stratum").orderBy("_u", "order_id"))).where(
+        F.col("_r") <= F.col("_need")
     )
+    cols = ["order_id", "customer_id", "order_date", "products", "stratum"]
+    return inside.select(*cols).unionByName(edge.select(*cols))

@@ -91,7 +91,7 @@ class Lake:
     def append(self, df: DataFrame, layer: str, table: str, partition_cols: Sequence[str] = DAY_COLS) -> None:
         """Append rows; creates the table on first write."""
         self.check_schema(df, layer, table)
-        w = df.write.format(self.fmt).mode("append")
+        w = (df.hint("rebalance", *partition_cols) if partition_cols else df).write.format(self.fmt).mode("append")
         if partition_cols:
             w = w.partitionBy(*partition_cols)
         w.save(self.path(layer, table))
@@ -114,7 +114,10 @@ class Lake:
         """
         self.check_schema(df, layer, table)
         obs = Observation(f"days_{layer}_{table}")
-        watched = df.observe(obs, F.collect_set(F.struct(*[F.col(c) for c in DAY_COLS])).alias("days"))
+        # Rebalance by the partition columns: adaptive execution sizes the write
+        # tasks evenly and splits a large day, so each partition gets few, full files.
+        balanced = df.hint("rebalance", *partition_cols)
+        watched = balanced.observe(obs, F.collect_set(F.struct(*[F.col(c) for c in DAY_COLS])).alias("days"))
         (
             watched.write.format(self.fmt)
             .mode("overwrite")

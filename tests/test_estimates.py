@@ -73,3 +73,4 @@ def test_stratified_sample_bounds_and_repeatability(spark, mid_dir):
     for s, n in sizes.items():
         k = got.get(s, 0)
         assert abs(k - 0.05 * n) <= 3 * math.sqrt(0.05 * n * 0.95) + 1
+        assert k == math.floor(0.05 * n + 0.5)
