@@ -12,6 +12,7 @@ from souklake.functions.columns import as_date, money_out, on_days, parse_order_
 from souklake.plans import gold, report, silver
 from souklake.plans.refresh import RefreshOptions, landing_days, refresh_all, refresh_day
 from souklake.session import new_work_dir
+from souklake.sources.bronze import BronzeZone
 from souklake.sources import schemas as S
 from souklake.sources import tables
 from souklake.sources.lake import Lake
@@ -244,3 +245,26 @@ def incremental_daily_gold(spark: SparkSession, tables_dir: str, lake_root: str
         return spark.createDataFrame([], "city string, spending_by_city double, year int, month int, day int")
     out = lake.read("gold", "spending_by_city", S.GOLD_SPENDING_BY_CITY)
     return out.withColumn("spending_by_city", money_out("spending_by_city"))
+
+
+# ---- bronze to gold ---------------------------------------------------------------------
+def landed_as_feed(rows: DataFrame) -> DataFrame:
+    """Landed bronze rows with ``landed_at`` set to the start of their landing hour."""
+    return rows.withColumn(
+        "landed_at", F.make_timestamp_ntz("year", "month", "day", "hour", F.lit(0), F.lit(0))
+    ).drop("year", "month", "day", "hour")
+
+
+def daily_refresh_from_bronze(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Land the order feed and the catalog scrapes as bronze JSON, then refresh
+    every landing day from the landed envelopes; returns the stored order lines."""
+    root = lake_root or new_work_dir(spark, "daily_refresh_from_bronze")
+    zone = BronzeZone(spark, f"{root}/bronze")
+    zone.land(tables.order_feed(spark, tables_dir), "orders", [f.name for f in S.ORDER_RECORD.fields])
+    zone.land(tables.catalog_cards(spark, tables_dir), "catalog", S.CARD_FIELDS)
+    feed = landed_as_feed(zone.read("orders", S.ORDER_RECORD))
+    cards = landed_as_feed(zone.read("catalog", S.CATALOG_RECORD))
+    lake = Lake(spark, f"{root}/lake")
+    refresh_all(lake, feed, cards)
+    out = lake.read("silver", "order_lines", S.SILVER_ORDER_LINES)
+    return out.withColumn("product_price", money_out("product_price"))

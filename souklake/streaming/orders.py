@@ -10,6 +10,8 @@ in landing order, so splitting the input differently gives the same result.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,8 @@ from souklake.sources.lake import Lake
 from souklake.streaming.core import EpochStore, run_available, table_stream, watermark_split
 
 DEDUPED = T.StructType([*S.ORDER_RECORD.fields, T.StructField("first_landed_at", T.TimestampNTZType())])
+# Emitted orders are stored with their landing date as a partition column.
+SEEN = T.StructType([*DEDUPED.fields, T.StructField("first_landed_on", T.DateType())])
 ORDER_COLUMNS = [f.name for f in S.ORDER_RECORD.fields]
 
 
@@ -85,19 +89,21 @@ def first_arrivals(batch: DataFrame, epoch: int, store: EpochStore, retention_ho
     Emitted orders are kept in ``store`` ("orders"); ids are looked up over the
     ``retention_hours`` of landing time before the batch.
     """
-    first = first_delivery(batch).select(*ORDER_COLUMNS, "first_landed_at")
+    first = first_delivery(batch).select(*ORDER_COLUMNS, "first_landed_at").withColumn(
+        "first_landed_on", F.to_date("first_landed_at")
+    )
     lo = batch.agg(F.min("landed_at")).first()[0]
     if lo is None:
-        store.write(first.limit(0), "orders", epoch)
-        return first.limit(0)
+        return first.limit(0).drop("first_landed_on")
+    since = lo - dt.timedelta(hours=retention_hours)
     seen = (
-        store.read("orders", DEDUPED, before=epoch)
-        .where(F.col("first_landed_at") >= F.timestamp_add("HOUR", F.lit(-retention_hours), F.lit(lo).cast("timestamp_ntz")))
+        store.read("orders", SEEN, before=epoch)
+        .where((F.col("first_landed_on") >= F.lit(since.date())) & (F.col("first_landed_at") >= F.lit(since).cast("timestamp_ntz")))
         .select("order_id")
     )
     new = first.join(seen, "order_id", "left_anti")
-    store.write(new, "orders", epoch)
-    return store.read("orders", DEDUPED).where(F.col("epoch") == epoch).drop("epoch")
+    store.write(new, "orders", epoch, partition_by=("first_landed_on",))
+    return store.read("orders", SEEN).where(F.col("epoch") == epoch).drop("epoch", "first_landed_on")
 
 
 def start_dedupe_orders(feed_stream: DataFrame, store: EpochStore, checkpoint: str, retention_hours: int = 48) -> None:
@@ -112,7 +118,7 @@ def stream_dedupe_orders(spark: SparkSession, tables_dir: str, work_root: str |
     root = work_root or new_work_dir(spark, "stream_dedupe_orders")
     store = EpochStore(spark, f"{root}/state")
     start_dedupe_orders(table_stream(spark, tables_dir, "order_feed"), store, f"{root}/_checkpoint")
-    return store.read("orders", DEDUPED).drop("epoch")
+    return store.read("orders", SEEN).drop("epoch", "first_landed_on")
 
 
 # ---- windowed counts with a watermark ---------------------------------------------------------
