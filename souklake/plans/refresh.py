@@ -80,7 +80,8 @@ def refresh_days(
         lines = silver.order_lines(orders, prods, options.normalize_order_skus)
         lake.replace_days(lines, "silver", "order_lines", chunk, LINE_PARTITIONS, clear_empty=False)
 
-        day_lines = silver.lines_dated_run_day(stored_lines(lake, chunk))
+        # On partition columns only, so the scan skips the partitions of other days.
+        day_lines = stored_lines(lake, chunk).where(F.make_date("year", "month", "day") == F.col("landed_on"))
         lake.replace_days(gold.units_by_category(day_lines).drop("landed_on"), "gold", "units_by_category", chunk)
         spend = gold.spending_by_city(day_lines, _stored_customers(lake, chunk))
         lake.replace_days(spend.drop("landed_on"), "gold", "spending_by_city", chunk)

@@ -125,4 +125,4 @@ def order_lines(orders: DataFrame, products_df: DataFrame, normalize_order_skus:
 
 def lines_dated_run_day(lines: DataFrame) -> DataFrame:
     """Lines whose order time falls on their landing (run) day."""
-    return lines.where(F.make_date("year", "month", "day") == F.col("landed_on"))
+    return lines.where(F.to_date("order_date") == F.col("landed_on"))
