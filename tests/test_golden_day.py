@@ -3,13 +3,14 @@ the corrections."""
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 import golden
 from souklake.plans import gold, report, silver
-from souklake.plans.refresh import RefreshOptions, refresh_day
+from souklake.plans.refresh import RefreshOptions, refresh_day, refresh_days
 from souklake.sources.lake import Lake
 
 
@@ -69,8 +70,6 @@ def test_refresh_report_and_rerun(spark, work):
 
 
 def test_report_of_empty_day(spark, work):
-    import datetime as dt
-
     lake = Lake(spark, work)
     refresh_day(lake, golden.orders(spark), golden.cards(spark), golden.DAY)
     rows = report.daily_report(lake, dt.date(2024, 1, 5)).collect()
@@ -78,8 +77,6 @@ def test_report_of_empty_day(spark, work):
 
 
 def test_late_lines_do_not_erase_previous_day(spark, work):
-    import datetime as dt
-
     lake = Lake(spark, work)
     prev = dt.date(2024, 1, 1)
     older = spark.createDataFrame(
@@ -94,3 +91,16 @@ def test_late_lines_do_not_erase_previous_day(spark, work):
     lines = lake.read("silver", "order_lines")
     assert lines.where((F.col("day") == 1) & (F.col("landed_on") == prev)).count() == 1
     assert lines.where((F.col("day") == 1) & (F.col("landed_on") == golden.DAY)).count() == 1
+
+
+def test_all_six_tables_unchanged_by_a_second_run(spark, tmp_path):
+    feed, cards = golden.orders(spark), golden.cards(spark)
+    lake = Lake(spark, str(tmp_path))
+    days = [golden.DAY - dt.timedelta(days=1), golden.DAY]
+    refresh_days(lake, feed, cards, days)
+    tables = [("silver", "customers"), ("silver", "products"), ("silver", "order_lines"),
+              ("gold", "units_by_category"), ("gold", "spending_by_city"), ("gold", "orders_by_hour")]
+    once = {t: sorted(map(repr, lake.read(*t).collect())) for t in tables}
+    refresh_days(lake, feed, cards, days)
+    refresh_days(lake, feed, cards, [golden.DAY])
+    assert {t: sorted(map(repr, lake.read(*t).collect())) for t in tables} == once

@@ -57,3 +57,11 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 def test_asof_lines_have_no_nested_loop(spark, small_dir):
     plan = _plan(sales.order_lines_asof_price(spark, small_dir))
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_hot_customer_is_limited_before_the_shuffle(spark, small_dir):
+    plan = _plan(_daily_frames(spark, small_dir)["customers"])
+    before, after = plan.split("Exchange", 1)
+    # A partial group limit runs on both sides of the exchange.
+    assert "WindowGroupLimit" in before and "WindowGroupLimit" in after
+    assert "Partial" in after and "Final" in before
