@@ -77,8 +77,9 @@ def silver_order_lines(spark: SparkSession, tables_dir: str, run_date: str = DEF
     day = as_date(run_date)
     lake = open_lake(spark, "silver_order_lines", lake_root)
     feed, cards = _inputs(spark, tables_dir, day)
-    lines = silver.order_lines(feed, silver.products(cards))
-    lake.replace_days(lines, "silver", "order_lines", [day], ("year", "month", "day", "landed_on"), clear_empty=False)
+    lines = silver.order_lines(feed, silver.products(cards), spread_by_day=True)
+    lake.replace_days(lines, "silver", "order_lines", [day], ("year", "month", "day", "landed_on"), clear_empty=False,
+                      rebalance=False)
     out = lake.read("silver", "order_lines", S.SILVER_ORDER_LINES).where(F.col("landed_on") == F.lit(day))
     return out.withColumn("product_price", money_out("product_price")).select(*SILVER_LINE_COLUMNS)
 

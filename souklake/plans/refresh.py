@@ -77,8 +77,8 @@ def refresh_days(
         prods = silver.products(scraped, options.unicode_spaces, options.latest_only)
         lake.replace_days(prods.drop(silver.RUN_DAY), "silver", "products", chunk)
 
-        lines = silver.order_lines(orders, prods, options.normalize_order_skus)
-        lake.replace_days(lines, "silver", "order_lines", chunk, LINE_PARTITIONS, clear_empty=False)
+        lines = silver.order_lines(orders, prods, options.normalize_order_skus, spread_by_day=True)
+        lake.replace_days(lines, "silver", "order_lines", chunk, LINE_PARTITIONS, clear_empty=False, rebalance=False)
 
         # On partition columns only, so the scan skips the partitions of other days.
         day_lines = stored_lines(lake, chunk).where(F.make_date("year", "month", "day") == F.col("landed_on"))

@@ -89,17 +89,21 @@ def products(cards: DataFrame, unicode_spaces: bool = False, latest_only: bool =
     )
 
 
-def order_lines(orders: DataFrame, products_df: DataFrame, normalize_order_skus: bool = False) -> DataFrame:
+def order_lines(orders: DataFrame, products_df: DataFrame, normalize_order_skus: bool = False,
+                spread_by_day: bool = False) -> DataFrame:
     """One line per basket item, priced by every product row of the same run day.
 
     A left join: an unknown SKU keeps its line with NULL price and category, and
     a SKU listed several times multiplies the line. The basket text is matched
     as is unless ``normalize_order_skus``. year/month/day come from the order
     time; ``landed_on`` is the run day.
+
+    ``spread_by_day`` is for lines that will be stored: the compact order rows are
+    rebalanced by landing day before they fan out, so adaptive execution splits a
+    large day and each write task holds one day's lines (few partitions, full files).
     """
-    items = explode_basket(
-        orders.select(RUN_DAY, "order_id", "customer_id", parse_order_time("order_date").alias("order_date"), "products")
-    )
+    o = orders.select(RUN_DAY, "order_id", "customer_id", parse_order_time("order_date").alias("order_date"), "products")
+    items = explode_basket(o.hint("rebalance", RUN_DAY) if spread_by_day else o)
     key = normalize_sku("product_sku") if normalize_order_skus else F.col("product_sku")
     items = items.withColumn("_key", key)
     p = products_df.select(

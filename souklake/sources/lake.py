@@ -104,19 +104,21 @@ class Lake:
         run_days: Iterable[dt.date],
         partition_cols: Sequence[str] = DAY_COLS,
         clear_empty: bool = True,
+        rebalance: bool = True,
     ) -> None:
         """Write ``df``, replacing exactly the partitions it produces.
 
         ``run_days`` are the days the run computed; those among them with no
         row get an empty partition, so an earlier result for them is replaced
         too. The days written are observed during the write itself, without a
-        second pass over the data.
+        second pass over the data. ``rebalance=False`` is for data that is
+        already laid out by day upstream.
         """
         self.check_schema(df, layer, table)
         obs = Observation(f"days_{layer}_{table}")
         # Rebalance by the partition columns: adaptive execution sizes the write
         # tasks evenly and splits a large day, so each partition gets few, full files.
-        balanced = df.hint("rebalance", *partition_cols)
+        balanced = df.hint("rebalance", *partition_cols) if rebalance else df
         watched = balanced.observe(obs, F.collect_set(F.struct(*[F.col(c) for c in DAY_COLS])).alias("days"))
         (
             watched.write.format(self.fmt)
