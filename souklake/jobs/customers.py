@@ -79,7 +79,7 @@ def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFram
     email = trim_lower("email")
     phone = F.replace(F.col("phone"), F.lit(" "), F.lit(""))
     edges = seed.select("customer_id", F.concat(F.lit("e:"), email).alias("key")).where(
-        email.isNotNull() & (email != "")
+        email.isNotNull() & ~email.rlike(r"^\s*\z")
     ).unionByName(
         seed.select("customer_id", F.concat(F.lit("p:"), phone).alias("key")).where(
             phone.isNotNull() & ~phone.rlike(r"^\s*\z")

@@ -2,11 +2,12 @@
 WITH lines AS (
   SELECT object_key, unnest(string_split(replace(body, chr(13), ''), chr(10))) AS line
   FROM order_files
+), bad AS (
+  SELECT DISTINCT object_key FROM lines
+  WHERE trim(line) <> ''
+    AND NOT coalesce(json_valid(line) AND json_type(line) = 'OBJECT' AND json_type(line, '$.data') = 'ARRAY', false)
 ), valid AS (
-  SELECT object_key FROM lines WHERE trim(line) <> ''
-  GROUP BY object_key
-  HAVING bool_and(coalesce(json_valid(line) AND json_type(line) = 'OBJECT'
-                           AND json_type(line, '$.data') = 'ARRAY', false))
+  SELECT object_key FROM order_files WHERE object_key NOT IN (SELECT object_key FROM bad)
 ), recs AS (
   SELECT l.object_key,
          unnest(from_json(l.line, '{"data": [{"order_id": "VARCHAR", "products": ["VARCHAR"], "customer_id": "VARCHAR", "first_name": "VARCHAR", "last_name": "VARCHAR", "gender": "VARCHAR", "age": "VARCHAR", "city": "VARCHAR", "email": "VARCHAR", "phone": "VARCHAR", "order_date": "VARCHAR"}]}').data) AS r
