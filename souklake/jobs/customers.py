@@ -17,7 +17,7 @@ from souklake.functions.columns import money_out, parse_order_time, trim_lower
 from souklake.jobs.sales import order_totals_asof
 from souklake.operators.frames import clean_orders, first_delivery
 from souklake.operators.graph import connected_components
-from souklake.operators.history import change_points, gap_stats, intervals, latest_value
+from souklake.operators.history import change_points, gap_stats, intervals
 from souklake.operators.ranking import global_index, ntile_of_index
 from souklake.plans import silver
 from souklake.plans.refresh import landing_days
@@ -54,21 +54,26 @@ def customer_city_history(spark: SparkSession, tables_dir: str, lake_root: str |
 
 def customer_attribute_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer and field: orders whose value (trimmed, lower case) disagrees
-    with the seed, and the latest disagreeing value."""
+    with the seed, and the latest disagreeing value.
+
+    Orders are first reduced map-side to one row per (customer, field, value) with
+    its order count and latest order, so a customer with very many orders joins
+    the seed with a handful of rows.
+    """
     orders = first_delivery(tables.order_feed(spark, tables_dir)).withColumn("t", parse_order_time("order_date"))
-    seed = tables.shoppers(spark, tables_dir)
-    pairs = F.array(
-        *[
-            F.struct(F.lit(f).alias("field"), trim_lower(F.col(f"o.{f}")).alias("v"), trim_lower(F.col(f"s.{f}")).alias("sv"))
-            for f in COMPARED_FIELDS
-        ]
+    per_value = F.array(*[F.struct(F.lit(f).alias("field"), trim_lower(f).alias("v")) for f in COMPARED_FIELDS])
+    values = (
+        orders.where(F.col("customer_id").isNotNull())
+        .select("customer_id", "t", "order_id", F.inline(per_value))
+        .groupBy("customer_id", "field", "v")
+        .agg(F.count(F.lit(1)).alias("_n"), F.max(F.struct("t", "order_id")).alias("_last"))
     )
-    j = orders.alias("o").join(seed.alias("s"), F.col("o.customer_id") == F.col("s.customer_id"))
-    fields = j.select(F.col("o.customer_id").alias("customer_id"), F.col("o.t").alias("t"), F.col("o.order_id").alias("order_id"), F.inline(pairs))
-    diff = fields.where(~F.col("v").eqNullSafe(F.col("sv")))
+    seed_pairs = F.array(*[F.struct(F.lit(f).alias("field"), trim_lower(f).alias("sv")) for f in COMPARED_FIELDS])
+    seed = tables.shoppers(spark, tables_dir).select("customer_id", F.inline(seed_pairs))
+    diff = values.join(seed, ["customer_id", "field"]).where(~F.col("v").eqNullSafe(F.col("sv")))
     return diff.groupBy("customer_id", "field").agg(
-        F.count(F.lit(1)).alias("orders_differing"),
-        latest_value("v", F.col("t"), F.col("order_id")).alias("latest_value"),
+        F.sum("_n").cast("bigint").alias("orders_differing"),
+        F.max_by("v", "_last").alias("latest_value"),
     )
 
 

@@ -36,13 +36,17 @@ def order_totals(lines: DataFrame) -> DataFrame:
 def spending_by_city(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Order totals of the day joined to the day's customers, summed per city.
 
-    Totalling before the join keeps the join at one row per order. Orders with a
-    NULL or unknown customer_id drop out in the inner join.
+    Order totals are summed per customer before the join (exact decimal sums
+    regroup freely), so the join sees one row per (day, customer) however many
+    orders a customer placed. Orders with a NULL or unknown customer_id drop out
+    in the inner join.
     """
-    totals = order_totals(lines)
+    per_customer = order_totals(lines).groupBy(DAY, "customer_id").agg(
+        F.sum("spending_per_order").alias("spending_per_order")
+    )
     cust = customers.select(F.col("run_day").alias(DAY), "customer_id", "city")
     return (
-        totals.join(cust, [DAY, "customer_id"], "inner")
+        per_customer.join(cust, [DAY, "customer_id"], "inner")
         .groupBy(DAY, "city")
         .agg(F.sum("spending_per_order").alias("spending_by_city"))
         .select("city", "spending_by_city", *_ymd(), DAY)
