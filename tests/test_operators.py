@@ -116,3 +116,33 @@ def test_asof_join_picks_version_in_force(spark):
     )
     got = sorted(((r.sku, r.t.day, r.price) for r in asof_join(events, versions, "sku", "t", ["price"]).collect()), key=repr)
     assert got == sorted([("A", 31, None), ("A", 2, 10), ("A", 5, 12), ("B", 2, None), (None, 2, None)], key=repr)
+
+
+def test_identity_clusters_on_the_seed_match_union_find(spark, mid_dir):
+    from souklake.jobs.customers import customer_identity_clusters
+    from souklake.sources import tables
+
+    seed = tables.shoppers(spark, mid_dir).collect()
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for r in seed:
+        find(r.customer_id)
+        email = (r.email or "").strip().lower()
+        phone = (r.phone or "").replace(" ", "")
+        for key in (f"e:{email}" if email.strip() else None, f"p:{phone}" if phone.strip() else None):
+            if key:
+                parent[find(r.customer_id)] = find(key)
+    members = {}
+    for r in seed:
+        members.setdefault(find(r.customer_id), []).append(r.customer_id)
+    want = {c: (min(m), len(m)) for m in members.values() for c in m}
+    got = {r.customer_id: (r.cluster_id, r.cluster_size) for r in customer_identity_clusters(spark, mid_dir).collect()}
+    assert got == want
+    assert any(size > 1 for _, size in got.values())
