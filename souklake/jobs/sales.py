@@ -145,6 +145,7 @@ def order_lines_asof_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_revenue_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order day: clean orders, items, exact revenue (``_revenue``) and unpriced items."""
     totals = order_totals_asof(_clean(spark, tables_dir), tables.catalog_cards(spark, tables_dir))
     return totals.groupBy(F.to_date("order_time").alias("order_day")).agg(
         F.count(F.lit(1)).alias("orders"),
