@@ -40,7 +40,11 @@ def extract_page_counts(spark: SparkSession, tables_dir: str, work_root: str | N
     work = Lake(spark, work_root or new_work_dir(spark, "extract_page_counts"))
     parsed = _parsed(spark, tables_dir, work)
     _write_counts(work, parsed)
-    return catalog.page_counts(parsed)
+    counts = catalog.page_counts(parsed)
+    counts.agg(F.count_if(F.col("page_count").isNull()).alias("links_with_non_numeric_label")).write.mode(
+        "overwrite"
+    ).parquet(work.path("quality", "page_count_rejects"))
+    return counts
 
 
 def extract_product_cards(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> DataFrame:
@@ -48,6 +52,9 @@ def extract_product_cards(spark: SparkSession, tables_dir: str, work_root: str |
     work = Lake(spark, work_root or new_work_dir(spark, "extract_product_cards"))
     parsed = _parsed(spark, tables_dir, work)
     _write_counts(work, parsed)
+    parsed.where(F.col("dropped_cards") > 0).select("page_url", "dropped_cards").write.mode("overwrite").parquet(
+        work.path("quality", "dropped_cards_per_page")
+    )
     return catalog.product_cards(parsed)
 
 
