@@ -104,3 +104,24 @@ def test_all_six_tables_unchanged_by_a_second_run(spark, tmp_path):
     refresh_days(lake, feed, cards, days)
     refresh_days(lake, feed, cards, [golden.DAY])
     assert {t: sorted(map(repr, lake.read(*t).collect())) for t in tables} == once
+
+
+def test_sku_matching_cases(spark):
+    cards = spark.createDataFrame(
+        [(golden.ts(3), sku, "n", "1,000 DT", "K", "S") for sku in ["[AB 12]", "AB 12", "AB12", None]],
+        "landed_at timestamp_ntz, product_sku string, product_name string, product_price string, category string, subcategory string",
+    )
+    orders = golden.orders(spark).limit(1).select(
+        "landed_at", "order_id", F.array(F.lit("[AB12]"), F.lit("AB 12"), F.lit("ab12"), F.lit(None).cast("string")).alias("products"),
+        "customer_id", "first_name", "last_name", "gender", "age", "city", "email", "phone", "order_date",
+    ).withColumn("landed_at", F.lit(golden.ts(10)).cast("timestamp_ntz"))
+    lines = silver.order_lines(silver.landed_on_days(orders, [golden.DAY]), silver.products(silver.landed_on_days(cards, [golden.DAY])))
+    got = sorted(((r.product_sku, r.product_category) for r in lines.collect()), key=repr)
+    # '[AB 12]' normalises to the basket's '[AB12]'; 'AB 12' in a basket is not normalised;
+    # case matters; a NULL element keeps its line with no attributes.
+    assert got == sorted([("[AB12]", "K"), ("AB 12", None), ("ab12", None), (None, None)], key=repr)
+    normalised = silver.order_lines(
+        silver.landed_on_days(orders, [golden.DAY]), silver.products(silver.landed_on_days(cards, [golden.DAY])), normalize_order_skus=True
+    )
+    # With basket normalisation 'AB 12' matches both 'AB 12' and 'AB12' cards.
+    assert normalised.where("product_sku = 'AB 12'").count() == 2
