@@ -3,7 +3,7 @@ RFM scores, cohorts, order gaps, demographics and the customer dimension.
 
 One business customer may hold a large share of all orders, so per-customer
 work is aggregated map-side before any join, and ordered per-customer logic
-runs on (customer, day) buckets (see ``operators.history``).
+runs on (customer, hour) buckets (see ``operators.history``).
 """
 
 from __future__ import annotations

@@ -35,18 +35,13 @@ def dedupe_orders(feed: DataFrame) -> DataFrame:
     """One record per order_id: the earliest landed one, with the delivery count.
 
     Rows equal in (order_id, landed_at) are identical, so the earliest landing
-    picks a whole record. The count rides along in the same window, which Spark
-    sorts once per key.
+    picks a whole record. Both halves are skew-safe: the earliest record comes
+    from a partial group limit before the shuffle and the count from a map-side
+    combined aggregation, so even an order copied a huge number of times sends
+    one row per map task.
     """
-    w_all = Window.partitionBy("order_id")
-    w = w_all.orderBy(F.col("landed_at").asc())
-    return (
-        feed.withColumn("deliveries", F.count(F.lit(1)).over(w_all))
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .drop("_rn")
-        .withColumnRenamed("landed_at", "first_landed_at")
-    )
+    counts = feed.groupBy("order_id").agg(F.count(F.lit(1)).alias("deliveries"))
+    return first_delivery(feed).join(counts, "order_id")
 
 
 def first_delivery(feed: DataFrame) -> DataFrame:

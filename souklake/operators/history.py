@@ -2,8 +2,8 @@
 
 A key (customer, SKU) can hold a large share of all events, so ordering all of
 its events in one window task does not scale. These operators first order
-events inside (key, day) buckets, then stitch buckets together through one
-summary row per (key, day); the only per-key window runs over those summaries.
+events inside (key, hour) buckets, then stitch buckets together through one
+summary row per (key, hour); the only per-key window runs over those summaries.
 """
 
 from __future__ import annotations
@@ -12,13 +12,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _bucket(ts: str) -> Column:
+    """Time bucket of an event: its hour."""
+    return F.date_trunc("hour", ts)
+
+
 def change_points(df: DataFrame, key: str, ts: str, tiebreak: str, value: str) -> DataFrame:
     """Events where ``value`` differs from the key's previous event.
 
     Events are ordered by (ts, tiebreak); the first event of a key is a change.
     Returns (key, ts, value) of the change events.
     """
-    ev = df.select(key, ts, tiebreak, value).withColumn("_bucket", F.to_date(ts))
+    ev = df.select(key, ts, tiebreak, value).withColumn("_bucket", _bucket(ts))
     order = [F.col(ts), F.col(tiebreak)]
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(*order)
     ev = ev.withColumn("_prev", F.lag(value).over(in_bucket)).withColumn("_pos", F.row_number().over(in_bucket))
@@ -52,11 +57,11 @@ def intervals(changes: DataFrame, key: str, ts: str, value: str, tiebreak: str |
 def gap_stats(df: DataFrame, key: str, ts: str, tiebreak: str) -> DataFrame:
     """Per key: count, mean, min and max of the seconds between consecutive events.
 
-    Gaps inside a day come from a window over (key, day); gaps across days join
-    each day's first event to the previous day's last one. Mean gap is
+    Gaps inside an hour come from a window over (key, hour); gaps across hours
+    join each hour's first event to the previous busy hour's last one. Mean gap is
     (last - first) / gaps, which needs no ordering at all.
     """
-    ev = df.select(key, ts, tiebreak).withColumn("_bucket", F.to_date(ts))
+    ev = df.select(key, ts, tiebreak).withColumn("_bucket", _bucket(ts))
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(F.col(ts), F.col(tiebreak))
     inner = (
         ev.withColumn("_gap", F.timestamp_diff("SECOND", F.lag(ts).over(in_bucket), F.col(ts)))
