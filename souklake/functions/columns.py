@@ -84,11 +84,17 @@ def day_literal_parts(day: dt.date) -> dict[str, Column]:
     return {"year": F.lit(day.year), "month": F.lit(day.month), "day": F.lit(day.day)}
 
 
+def ntz_lit(value: dt.datetime | str) -> Column:
+    """A TIMESTAMP_NTZ literal, built from text so no time zone is involved."""
+    text = value if isinstance(value, str) else value.isoformat(sep=" ")
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def on_day(c: Column | str, day: dt.date) -> Column:
     """Range predicate ``day <= c < day + 1``, which Parquet scans can push down."""
     c = _col(c)
     start = dt.datetime.combine(day, dt.time())
-    return (c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz"))
+    return (c >= ntz_lit(start)) & (c < ntz_lit(start + dt.timedelta(days=1)))
 
 
 def on_days(c: Column | str, first: dt.date, last: dt.date) -> Column:
@@ -96,7 +102,7 @@ def on_days(c: Column | str, first: dt.date, last: dt.date) -> Column:
     c = _col(c)
     start = dt.datetime.combine(first, dt.time())
     end = dt.datetime.combine(last, dt.time()) + dt.timedelta(days=1)
-    return (c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz"))
+    return (c >= ntz_lit(start)) & (c < ntz_lit(end))
 
 
 def parts_equal_day(day: dt.date, prefix: str = "") -> Column:

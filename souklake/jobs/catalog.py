@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from souklake.functions.columns import ntz_lit
 from souklake.plans import catalog
 from souklake.session import new_work_dir
 from souklake.sources import bronze, tables
@@ -71,9 +72,9 @@ def bronze_catalog_from_pages(spark: SparkSession, tables_dir: str, work_root: s
     snapshot = catalog.catalog_snapshot(parsed)
     if landed_at is None:
         latest = tables.shop_pages(spark, tables_dir).agg(F.max("fetched_at")).first()[0]
-        snapshot = snapshot.withColumn("landed_at", F.lit(latest).cast("timestamp_ntz"))
+        snapshot = snapshot.withColumn("landed_at", ntz_lit(latest))
     else:
-        snapshot = snapshot.withColumn("landed_at", F.lit(landed_at).cast("timestamp_ntz"))
+        snapshot = snapshot.withColumn("landed_at", ntz_lit(landed_at))
     zone = bronze.BronzeZone(spark, work.root + "/bronze")
     zone.land(snapshot, "catalog", S.CARD_FIELDS)
     return zone.read("catalog", S.CATALOG_RECORD).select(*S.CARD_FIELDS)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from souklake.functions.columns import money_out, parse_order_time, trim_lower
+from souklake.functions.columns import money_out, ntz_lit, parse_order_time, trim_lower
 from souklake.jobs.sales import order_totals_asof
 from souklake.operators.frames import clean_orders, first_delivery
 from souklake.operators.graph import connected_components
@@ -146,7 +146,7 @@ def rfm_scores(spark: SparkSession, tables_dir: str, as_of: dt.datetime = PERIOD
     """Recency, frequency and monetary scores 1..5 (n-tiles over all customers)."""
     v = customer_value_frame(spark, tables_dir).select(
         "customer_id",
-        F.floor(F.timestamp_diff("SECOND", F.col("last_order"), F.lit(as_of).cast("timestamp_ntz")) / 86400)
+        F.floor(F.timestamp_diff("SECOND", F.col("last_order"), ntz_lit(as_of)) / 86400)
         .cast("int")
         .alias("recency_days"),
         F.col("orders").alias("frequency"),

@@ -15,7 +15,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souklake.functions.columns import normalize_sku
+from souklake.functions.columns import normalize_sku, ntz_lit
 from souklake.jobs.catalog_history import latest_catalog_frame
 from souklake.jobs.customers import PERIOD_END, customer_value_frame
 from souklake.operators.frames import clean_orders
@@ -40,7 +40,7 @@ def customer_segments(spark: SparkSession, tables_dir: str, k: int = 4, seed: in
     units per current category), standardised. One row per customer."""
     value = customer_value_frame(spark, tables_dir).select(
         "customer_id",
-        (F.timestamp_diff("SECOND", F.col("last_order"), F.lit(PERIOD_END).cast("timestamp_ntz")) / 86400.0).alias("recency_days"),
+        (F.timestamp_diff("SECOND", F.col("last_order"), ntz_lit(PERIOD_END)) / 86400.0).alias("recency_days"),
         F.col("orders").cast("double").alias("frequency"),
         F.col("_spend").cast("double").alias("spend"),
     )

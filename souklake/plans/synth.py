@@ -17,7 +17,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from souklake.functions.columns import order_time_text, time_in_last_hour
+from souklake.functions.columns import ntz_lit, order_time_text, time_in_last_hour
 from souklake.operators.ranking import global_index
 from souklake.sources.schemas import CUSTOMER_FIELDS
 
@@ -59,7 +59,7 @@ def generate_orders(
     if n_cust == 0 or n_sku == 0:
         raise ValueError("generating orders needs at least one customer and one SKU")
 
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = ntz_lit(run_ts)
     orders = spark.range(n).select(
         F.col("id").alias("_row"),
         _uuid_text(F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(run_ts.isoformat()), F.col("id").cast("string")))).alias("order_id"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from souklake.functions.columns import money_out, normalize_sku, parse_order_time
+from souklake.functions.columns import money_out, normalize_sku, ntz_lit, parse_order_time
 from souklake.jobs.catalog_history import latest_catalog_frame, price_history_frame
 from souklake.operators.frames import first_delivery
 from souklake.operators.history import asof_join
@@ -98,7 +98,7 @@ def first_arrivals(batch: DataFrame, epoch: int, store: EpochStore, retention_ho
     since = lo - dt.timedelta(hours=retention_hours)
     seen = (
         store.read("orders", SEEN, before=epoch)
-        .where((F.col("first_landed_on") >= F.lit(since.date())) & (F.col("first_landed_at") >= F.lit(since).cast("timestamp_ntz")))
+        .where((F.col("first_landed_on") >= F.lit(since.date())) & (F.col("first_landed_at") >= ntz_lit(since)))
         .select("order_id")
     )
     new = first.join(seen, "order_id", "left_anti")
