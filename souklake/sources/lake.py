@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from souklake.session import ensure_checkpoint_dir
+
 DAY_COLS = ("year", "month", "day")
 
 
@@ -115,11 +117,14 @@ class Lake:
         already laid out by day upstream.
         """
         self.check_schema(df, layer, table)
-        obs = Observation(f"days_{layer}_{table}")
         # Rebalance by the partition columns: adaptive execution sizes the write
         # tasks evenly and splits a large day, so each partition gets few, full files.
-        balanced = df.hint("rebalance", *partition_cols) if rebalance else df
-        watched = balanced.observe(obs, F.collect_set(F.struct(*[F.col(c) for c in DAY_COLS])).alias("days"))
+        balanced_df = df.hint("rebalance", *partition_cols) if rebalance else df
+        if self.fmt == "delta":
+            self._replace_days_delta(balanced_df, layer, table, run_days, partition_cols)
+            return
+        obs = Observation(f"days_{layer}_{table}")
+        watched = balanced_df.observe(obs, F.collect_set(F.struct(*[F.col(c) for c in DAY_COLS])).alias("days"))
         (
             watched.write.format(self.fmt)
             .mode("overwrite")
@@ -142,8 +147,6 @@ class Lake:
         The merged result is checkpointed to the shared folder before it
         replaces the table, so the write does not read the files it overwrites.
         """
-        from souklake.session import ensure_checkpoint_dir
-
         path = self.path(layer, table)
         if self.exists(layer, table):
             self.check_schema(df, layer, table)
@@ -155,6 +158,22 @@ class Lake:
         merged.checkpoint(eager=True).write.format(self.fmt).mode("overwrite").save(path)
         return self.read(layer, table, df.schema)
 
+    def _replace_days_delta(self, df: DataFrame, layer: str, table: str, run_days, partition_cols) -> None:
+        """Delta tables: one atomic overwrite of the run days' partitions
+        (``replaceWhere``), which also empties days without rows."""
+        days = sorted(set(run_days))
+        if "landed_on" in partition_cols:
+            where = "landed_on IN (" + ", ".join(f"DATE'{d.isoformat()}'" for d in days) + ")"
+        else:
+            where = " OR ".join(f"(year = {d.year} AND month = {d.month} AND day = {d.day})" for d in days)
+        (
+            df.write.format("delta")
+            .mode("overwrite")
+            .option("replaceWhere", where)
+            .partitionBy(*partition_cols)
+            .save(self.path(layer, table))
+        )
+
     def _empty_partition(self, layer, table, day, data_schema, partition_cols) -> None:
         if len(partition_cols) != 3:
             return
