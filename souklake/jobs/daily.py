@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from souklake.functions.columns import as_date, money_out, on_days, parse_order_time
 from souklake.plans import gold, report, silver
-from souklake.plans.refresh import RefreshOptions, landing_days, refresh_all, refresh_day
+from souklake.plans.refresh import RefreshOptions, landing_days, refresh_all, refresh_day, refresh_days
 from souklake.session import new_work_dir
 from souklake.sources.bronze import BronzeZone
 from souklake.sources import schemas as S
@@ -269,3 +269,26 @@ def daily_refresh_from_bronze(spark: SparkSession, tables_dir: str, lake_root: s
     refresh_all(lake, feed, cards)
     out = lake.read("silver", "order_lines", S.SILVER_ORDER_LINES)
     return out.withColumn("product_price", money_out("product_price"))
+
+
+# ---- rollups of stored gold ----------------------------------------------------------------
+def spending_by_city_weekly(spark: SparkSession, tables_dir: str, week_start: str = "2024-03-04",
+                            lake_root: str | None = None) -> DataFrame:
+    """Spending per city over the seven landing days from ``week_start``, rolled
+    up from the stored daily gold partitions of those days (exact decimal sums,
+    NULL when every day's figure is NULL), with the number of days the city had a row."""
+    first = as_date(week_start)
+    days = [first + dt.timedelta(days=i) for i in range(7)]
+    lake = open_lake(spark, "spending_by_city_weekly", lake_root)
+    feed = tables.order_feed(spark, tables_dir)
+    present = [d for d in landing_days(feed) if d in set(days)]
+    if present:
+        refresh_days(lake, feed, tables.catalog_cards(spark, tables_dir), present)
+    if not lake.exists("gold", "spending_by_city"):
+        return spark.createDataFrame([], "city string, spending_by_city double, days bigint")
+    week = lake.read("gold", "spending_by_city", S.GOLD_SPENDING_BY_CITY).where(
+        F.make_date("year", "month", "day").between(F.lit(days[0]), F.lit(days[-1]))
+    )
+    return week.groupBy("city").agg(
+        money_out(F.sum("spending_by_city")).alias("spending_by_city"), F.count(F.lit(1)).alias("days")
+    )
