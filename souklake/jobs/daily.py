@@ -292,3 +292,17 @@ def spending_by_city_weekly(spark: SparkSession, tables_dir: str, week_start: st
     return week.groupBy("city").agg(
         money_out(F.sum("spending_by_city")).alias("spending_by_city"), F.count(F.lit(1)).alias("days")
     )
+
+
+def landing_vs_order_hour(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_DAY) -> DataFrame:
+    """Basket items and distinct orders landed on ``run_date`` per (landing hour,
+    order date, order hour): shows how much activity lands after midnight, which
+    the previous day's gold never sees. Unparsed order times form NULL groups."""
+    day = as_date(run_date)
+    feed, _ = _inputs(spark, tables_dir, day)
+    items = feed.select(
+        F.hour("landed_at").alias("landing_hour"), "order_id", parse_order_time("order_date").alias("_t"), F.explode("products")
+    )
+    return items.groupBy(
+        "landing_hour", F.to_date("_t").alias("order_day"), F.hour("_t").alias("order_hour")
+    ).agg(F.count(F.lit(1)).alias("items"), F.count_distinct("order_id").alias("orders"))
