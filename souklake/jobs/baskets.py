@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souklake.operators.frames import first_delivery, item_set
+from souklake.session import shuffle_partitions
 from souklake.sources import tables
 
 
@@ -25,7 +26,7 @@ def transactions(feed: DataFrame) -> DataFrame:
 def _model(tx: DataFrame, min_support: float, min_confidence: float = 0.1):
     """Fit FP-growth with as many conditional-tree partitions as the cluster has cores."""
     spark = tx.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parts = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence, numPartitions=parts)
     return fp.fit(tx.select("items").repartition(parts))
 

@@ -14,14 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from souklake.session import ensure_checkpoint_dir
+from souklake.session import ensure_checkpoint_dir, shuffle_partitions
 
 
 def global_index(df: DataFrame, order: Sequence[Column], name: str = "idx", partitions: int | None = None) -> DataFrame:
     """Add a dense 0-based position ``name`` under ``order`` (ties by the order given)."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or shuffle_partitions(spark)
     ordered = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)

@@ -52,3 +52,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/souklake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, or the default parallelism when it
+    is not a number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", "")
+    return int(value) if str(value).isdigit() else spark.sparkContext.defaultParallelism
