@@ -1,4 +1,6 @@
-"""Daily silver and gold jobs, the refresh of every day, and the report."""
+"""Daily silver and gold jobs, variants of the gold figures, the refresh of every
+day (from the tables or from landed bronze), the report, incremental gold and
+rollups of the stored gold tables."""
 
 from __future__ import annotations
 
@@ -12,9 +14,9 @@ from souklake.functions.columns import as_date, money_out, on_days, parse_order_
 from souklake.plans import gold, report, silver
 from souklake.plans.refresh import RefreshOptions, landing_days, refresh_all, refresh_day, refresh_days
 from souklake.session import new_work_dir
-from souklake.sources.bronze import BronzeZone
 from souklake.sources import schemas as S
 from souklake.sources import tables
+from souklake.sources.bronze import BronzeZone
 from souklake.sources.lake import Lake
 
 DEFAULT_DAY = "2024-03-06"
@@ -35,6 +37,7 @@ SILVER_LINE_COLUMNS = [
 
 
 def open_lake(spark: SparkSession, name: str, lake_root: str | None = None, fmt: str = "parquet") -> Lake:
+    """The lake at ``lake_root``, or a fresh one in the shared folder for this run."""
     return Lake(spark, lake_root or new_work_dir(spark, name), fmt)
 
 
