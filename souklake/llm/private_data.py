@@ -10,6 +10,8 @@ runs as column expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,21 +29,23 @@ ANY = "|".join(f"(?:{p})" for p in (EMAIL, PHONE, DATE, ADDRESS, NUMBER, CARD, A
 DAYS = 17 * 4297  # from 1900 to 2099
 
 
-def _byte(key: Column, number: int, half: Column, at: Column) -> Column:
-    """A pseudorandom number from 0 to 255 for a place, by the key, the round and the other half."""
-    stream = F.sha2(F.concat_ws(":", key, F.lit(str(number)), half), 256)
-    return F.conv(F.substring(stream, 2 * F.pmod(at, F.lit(32)) + 1, F.lit(2)), 16, 10).cast("int")
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _stream(key: Column, number: Column, half: Column) -> Column:
+    """64 pseudorandom hexadecimal digits, by the key, the round and the other half."""
+    return F.sha2(F.concat_ws(":", key, number.cast("string"), half), 256)
 
 
-def _moved(part: Column, other: Column, key: Column, number: int) -> Column:
-    """Move each digit and letter within its own kind."""
+def _moved(part: Column, stream: Column) -> Column:
+    """Move each digit and letter within its own kind, by the stream's bytes."""
 
     def move(c: Column, at: Column) -> Column:
-        code = F.ascii(c)
-        moved = c
-        for first, n in ((48, 10), (65, 26), (97, 26)):
-            moved = F.when(code.between(first, first + n - 1), F.char(F.pmod(code - first + _byte(key, number, other, at), F.lit(n)) + first)).otherwise(moved)
-        return moved
+        by = F.conv(F.substring(stream, 2 * F.pmod(at, F.lit(32)) + 1, F.lit(2)), 16, 10).cast("int")
+        first = F.when(c.between("0", "9"), 48).when(c.between("A", "Z"), 65).when(c.between("a", "z"), 97)
+        return F.coalesce(F.char(first + F.pmod(F.ascii(c) - first + by, F.when(first == 48, 10).otherwise(26))), c)
 
     return F.array_join(F.transform(F.split(part, ""), move), "")
 
@@ -49,32 +53,34 @@ def _moved(part: Column, other: Column, key: Column, number: int) -> Column:
 def permuted(value: Column, key: Column) -> Column:
     """A keyed permutation of the strings with the same kinds of characters in the same places."""
     half = F.floor(F.length(value) / 2).cast("int")
-    halves = [F.substring(value, F.lit(1), half), F.substring(value, half + 1, F.length(value))]
-    for number in range(ROUNDS):
-        side = number % 2
-        halves[side] = _moved(halves[side], halves[1 - side], key, number)
-    return F.concat(*halves)
+    halves = F.struct(F.substring(value, F.lit(1), half).alias("a"), F.substring(value, half + 1, F.length(value)).alias("b"))
+    mixed = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), halves, lambda h, number: F.struct(
+        h["b"].alias("a"), _with(_stream(key, number, h["b"]), lambda s: _moved(h["a"], s)).alias("b")))
+    return F.concat(mixed["a"], mixed["b"])  # an even number of rounds puts both halves back in their places
+
+
+def _permuted_numbers(first: Column, second: Column, sizes: tuple[int, int], key: Column) -> Column:
+    """The same for a pair of numbers below ``sizes``, as a struct of ``a`` and ``b``."""
 
+    def turn(h: Column, number: Column) -> Column:
+        size = F.when(number % 2 == 1, sizes[0]).otherwise(sizes[1])
+        by = F.conv(F.substring(_stream(key, number, h["b"].cast("string")), 1, 12), 16, 10).cast("long")
+        return F.struct(h["b"].alias("a"), F.pmod(h["a"] + by, size.cast("long")).alias("b"))
 
-def _permuted_numbers(first: Column, second: Column, sizes: tuple[int, int], key: Column) -> list[Column]:
-    numbers = [first, second]
-    for number in range(ROUNDS):
-        side = number % 2
-        stream = F.conv(F.substring(F.sha2(F.concat_ws(":", key, F.lit(str(number)), numbers[1 - side].cast("string")), 256), 1, 12), 16, 10)
-        numbers[side] = F.pmod(numbers[side] + stream.cast("long"), F.lit(sizes[side]))
-    return numbers
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), F.struct(first.alias("a"), second.alias("b")), turn)
 
 
 def _address(value: Column, key: Column) -> Column:
     a, b, c, d = (F.split_part(value, F.lit("."), F.lit(i)).cast("long") for i in range(1, 5))
-    x, y = _permuted_numbers(a * 256 + b, c * 256 + d, (1 << 16, 1 << 16), key)
-    return F.concat_ws(".", *[n.cast("string") for n in (F.shiftright(x, 8), x.bitwiseAND(255), F.shiftright(y, 8), y.bitwiseAND(255))])
+    return _with(_permuted_numbers(a * 256 + b, c * 256 + d, (1 << 16, 1 << 16), key), lambda h: F.concat_ws(
+        ".", *[n.cast("string") for x in (h["a"], h["b"]) for n in (F.shiftright(x, 8), x.bitwiseAND(255))]))
 
 
 def _date(value: Column, key: Column) -> Column:
-    day = F.date_diff(F.try_to_date(value, "yyyy-MM-dd"), F.lit("1900-01-01").cast("date")).cast("long")
-    x, y = _permuted_numbers(F.floor(day / 4297), F.pmod(day, F.lit(4297)), (17, 4297), key)
-    new = F.date_add(F.lit("1900-01-01").cast("date"), (x * 4297 + y).cast("int")).cast("string")
+    start = F.lit("1900-01-01").cast("date")
+    day = F.date_diff(F.try_to_date(value, "yyyy-MM-dd"), start).cast("long")
+    new = _with(_permuted_numbers(F.floor(day / 4297), F.pmod(day, F.lit(4297)), (17, 4297), key), lambda h: F.date_add(
+        start, (h["a"] * 4297 + h["b"]).cast("int")).cast("string"))
     return F.when(day.between(0, DAYS - 1), new).otherwise(value)
 
 
@@ -88,9 +94,10 @@ def _luhn(digits: Column) -> Column:
 def _card(value: Column, key: Column) -> Column:
     """The issuer's first digit stays; the check digit is made to fit the new number."""
     size = F.length(value)
-    body = F.concat(F.substring(value, 1, 1), permuted(F.substring(value, F.lit(2), size - 2), key))
-    check = F.pmod(-_luhn(F.regexp_replace(F.concat(body, F.lit("0")), "[ -]", "")), F.lit(10))
-    return F.when(_luhn(F.regexp_replace(value, "[ -]", "")) % 10 == 0, F.concat(body, check.cast("string"))).otherwise(value)
+    plain = lambda digits: _luhn(F.regexp_replace(digits, "[ -]", ""))
+    new = _with(F.concat(F.substring(value, 1, 1), permuted(F.substring(value, F.lit(2), size - 2), key)), lambda body: F.concat(
+        body, F.pmod(-plain(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")))
+    return F.when(plain(value) % 10 == 0, new).otherwise(value)
 
 
 def pseudonym(value: Column, key: Column) -> Column:

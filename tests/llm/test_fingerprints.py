@@ -36,9 +36,9 @@ def test_likeness_follows_the_shared_part(spark):
     rows, expected = [], {}
     for i in range(0, 400, 2):
         n, share = r.choice([10, 50, 400]), r.choice([0.0, 0.5, 0.9])
-        parts = [f"{r.random()}\n" for _ in range(n)]
+        parts = [f"{r.getrandbits(60)}\n" for _ in range(n)]
         kept = int(n * share)
-        rows += [(i, "".join(parts)), (i + 1, "".join(parts[:kept] + [f"{r.random()}\n" for _ in range(n - kept)]))]
+        rows += [(i, "".join(parts)), (i + 1, "".join(parts[:kept] + [f"{r.getrandbits(60)}\n" for _ in range(n - kept)]))]
         expected[i] = share
     f = by_id(spark, rows)
     pairs = f.alias("a").join(f.alias("b"), F.expr("a.doc_id = b.doc_id - 1 and a.doc_id % 2 = 0"))
