@@ -131,6 +131,17 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str
     return unpacked(rows, **{ids: F.col("ids")})
 
 
+def with_digests(docs: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFrame:
+    """Add SHA-256 digests: ``ids_sha256`` of the ids as little-endian 32-bit integers, and
+    ``decoded_sha256`` of the text that they decode to, in UTF-8."""
+    little_endian = F.arrow_udf(_bytes_of_ids, "binary")(ids)
+    return docs.select("*", F.sha2(little_endian, 256).alias("ids_sha256"), F.sha2(decoded(F.col(ids), docs, vocabulary), 256).alias("decoded_sha256"))
+
+
+def _bytes_of_ids(values: pa.Array) -> pa.Array:
+    return pa.array([v.values.to_numpy().astype("<u4").tobytes() if v.is_valid else b"" for v in values], pa.binary())
+
+
 def decoded(ids: Column, docs: DataFrame, vocabulary: Vocabulary) -> Column:
     """The text of an integer array of ids of ``docs``; a null array is an empty text."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
