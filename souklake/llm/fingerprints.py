@@ -55,11 +55,14 @@ def combined(first: Column, second: Column, sign: int = 1) -> Column:
 def likeness(first: Column, second: Column) -> Column:
     """Estimated share of common passages (0 to 1) of two fingerprinted texts; equal
     fingerprints have 1. The standard error is about a fifth of the unshared part."""
-    a, b = _sums(first), _sums(second)
-    squares = []
-    for x, y in zip(a[5:], b[5:]):
-        for shift in (0, 16, 32):
-            lane = (F.shiftrightunsigned(x, shift) - F.shiftrightunsigned(y, shift) + (1 << 15)).bitwiseAND(0xFFFF) - (1 << 15)
-            squares.append(F.pow((2 * lane - (a[0] - b[0])).cast("double"), 2))
-    unshared = sum(squares[1:], squares[0]) / len(squares)
-    return F.when(first == second, F.lit(1.0)).otherwise(F.greatest(F.lit(0.0), 1 - unshared / (a[0] + b[0])))
+    number = lambda f, start, width: F.conv(F.substring(f, start, F.lit(width)), 16, 10).cast("long")
+    a, b = (number(f, F.lit(1), WIDTHS[0]) for f in (first, second))
+    start = sum(WIDTHS[:5]) + 1
+
+    def add(total: Column, lane: Column) -> Column:
+        x, y = (number(f, start + 4 * lane, 4) for f in (first, second))
+        off = (x - y + (1 << 15)).bitwiseAND(0xFFFF) - (1 << 15)
+        return total + F.pow((2 * off - (a - b)).cast("double"), 2) / (3 * SHIFTS)
+
+    unshared = F.aggregate(F.sequence(F.lit(0), F.lit(3 * SHIFTS - 1)), F.lit(0.0), add)
+    return F.when(first == second, F.lit(1.0)).otherwise(F.greatest(F.lit(0.0), 1 - unshared / (a + b)))
