@@ -90,15 +90,18 @@ def _tree(n: np.ndarray, samples: np.ndarray, sketches: np.ndarray, similarity:
     return edges
 
 
-def _across(n: np.ndarray, samples: np.ndarray, sketches: np.ndarray, groups: np.ndarray, similarity: float) -> list[tuple[np.ndarray, np.ndarray]]:
+def _across(n: np.ndarray, samples: np.ndarray, sketches: np.ndarray, groups: np.ndarray, bands: np.ndarray, band: int,
+            similarity: float) -> list[tuple[np.ndarray, np.ndarray]]:
     """Pairs of members of different groups that may be alike in spite of their estimate.
-    The largest group's members are only compared with the others."""
+    The largest group's members are only compared with the others. Of all keys that a
+    pair shares, only the first lists it."""
     every, edges = np.arange(len(n)), []
     sizes = np.bincount(groups)
     for member in np.flatnonzero(groups != sizes.argmax()):
         others = every[(groups != groups[member]) & ((groups == sizes.argmax()) | (every > member))]
         least = similarity - MARGIN - 3 / (n[member] + n[others])  # a lost sample weighs more in a small set
         near = others[estimate(n, samples, sketches, member, others) >= least]
+        near = near[bands[member][(bands[near] == bands[member]).argmax(1)] == band]
         edges.append((np.full(len(near), member), near))
     return edges
 
@@ -107,8 +110,8 @@ def _candidates(classes: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``(a, b)`` of classes to confirm. With a column ``component``, pairs of
     different components that are possible; else links between all that look alike."""
     grouped = "component" in classes.columns
-    group = ["component"] if grouped else []
-    filed = classes.select("id", *group, F.explode("bands").alias("band"))
+    group = ["component", "bands"] if grouped else []
+    filed = classes.select("id", *group[:1], F.explode("bands").alias("band"))
     several = F.min("component") != F.max("component") if grouped else F.count("*") > 1
     shared = filed.groupBy("band").agg(F.count("*").alias("members"), several.alias("several")).where("several")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
@@ -124,18 +127,20 @@ def _candidates(classes: DataFrame, similarity: float) -> DataFrame:
         members = lists.flatten()
         n, samples = (members.field(k).to_numpy().astype(np.int64) for k in ("n_shingles", "samples"))
         sketches = np.frombuffer(b"".join(members.field("sketch").to_pylist()), U64).reshape(len(n), -1)
-        groups = members.field("component").dictionary_encode().indices.to_numpy() if grouped else None
+        if grouped:
+            groups = members.field("component").dictionary_encode().indices.to_numpy()
+            bands = members.field("bands").flatten().to_numpy().reshape(len(n), -1)
         ends = np.cumsum(pa.compute.list_value_length(lists).to_numpy())
         a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for start, end in zip(np.append(0, ends[:-1]), ends):
+        for start, end, band in zip(np.append(0, ends[:-1]), ends, batch["band"].to_pylist()):
             own = [x[start:end] for x in (n, samples, sketches)]
-            for x, y in _across(*own, groups[start:end], similarity) if grouped else _tree(*own, similarity):
+            for x, y in _across(*own, groups[start:end], bands[start:end], band, similarity) if grouped else _tree(*own, similarity):
                 a.append(x + start), b.append(y + start)
         ids = members.field("id")
         return {"a": ids.take(pa.array(np.concatenate(a))), "b": ids.take(pa.array(np.concatenate(b)))}
 
     kind = classes.schema["id"].dataType.simpleString()
-    pairs = map_tables(keys.select("members"), compare, f"a {kind}, b {kind}")
+    pairs = map_tables(keys.select("band", "members"), compare, f"a {kind}, b {kind}")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct().checkpoint()
 
 
