@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from souklake.session import new_work_dir
+
 
 def packed(docs: DataFrame, **columns: Column) -> DataFrame:
     """The whole input row in one column ``row``, beside the named columns: no
@@ -31,3 +33,20 @@ def map_tables(rows: DataFrame, function: Callable[[pa.RecordBatch], dict], sche
                 yield pa.RecordBatch.from_pydict(function(batch))
 
     return rows.mapInArrow(run, schema)
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows to a new folder under the session's shared one and read them back: they
+    are computed once, and later steps do not depend on the executors that made them."""
+    path = new_work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def within(rows: DataFrame, few: DataFrame, keys: list[str], limit: int = 1_000_000) -> DataFrame:
+    """Rows whose keys are among those of ``few``. Up to ``limit`` keys are sent to all
+    tasks; more are joined by a shuffle."""
+    named = few.select(*keys).distinct()
+    named = F.broadcast(named) if named.count() <= limit else named
+    same = [rows[k].eqNullSafe(named[k]) for k in keys]
+    return rows.join(named, same, "left_semi")

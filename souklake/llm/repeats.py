@@ -24,12 +24,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from souklake.llm.frames import map_tables, packed, unpacked
+from souklake.llm.frames import map_tables, packed, stored, unpacked, within
 from souklake.llm.hashing import BASE, U64, inverse_powers, mix, powers, slices, utf8_buffer
-from souklake.session import ensure_checkpoint_dir
 
 CELL = 16  # starts in a cell of the second step
-GRAM = 200  # bytes of the part under which a string is filed
+GRAM = 100  # bytes of the part under which a string is filed
 
 
 def _sums(data: np.ndarray) -> np.ndarray:
@@ -115,17 +114,18 @@ def _refine(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows whose content occurs again, and one row for each content of the buckets
     that hold several. Buckets are counted with partial sums, never gathered."""
     others = [c for c in rows.columns if c not in ("bucket", "whole")]
-    contents = rows.groupBy("bucket", "whole").agg(F.count("*").alias("n"), F.min(F.struct(*others)).alias("r"))
-    mixed = contents.groupBy("bucket").count().where("count > 1").select("bucket")
-    again = rows.join(contents.where("n > 1").select("bucket", "whole"), ["bucket", "whole"], "left_semi")
-    return again, contents.join(mixed, "bucket", "left_semi").select("bucket", "whole", "r.*")
+    shared = rows.groupBy("bucket").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed")).where("n > 1")
+    shared = stored(rows.join(shared.drop("n"), "bucket"), "buckets")
+    mixed = shared.where("mixed").drop("mixed")
+    contents = mixed.groupBy("bucket", "whole").agg(F.count("*").alias("n"), F.min(F.struct(*others)).alias("r"))
+    again = mixed.join(contents.where("n > 1").select("bucket", "whole"), ["bucket", "whole"], "left_semi")
+    return shared.where("not mixed").drop("mixed").unionByName(again), contents.select("bucket", "whole", "r.*")
 
 
 def repeated_spans(docs: DataFrame, length: int = 400, gram: int = GRAM) -> DataFrame:
     """``docs(id, h, text)`` -> ``(id, h, spans)``: the starts, as ``(first, last)``
     ranges, at which a string of ``length`` bytes begins that also begins elsewhere.
     ``h`` tells rows with the same id apart. Texts without such a start have no row."""
-    ensure_checkpoint_dir(docs.sparkSession)
     gram = min(gram, length - CELL)
     key = f"id {docs.schema['id'].dataType.simpleString()}, h long"
 
@@ -141,12 +141,12 @@ def repeated_spans(docs: DataFrame, length: int = 400, gram: int = GRAM) -> Data
         return {"id": batch["id"].take(pa.array(text)), "h": batch["h"].take(pa.array(text))} | {
             k: _binary(v) if v.ndim == 2 else _signed(v if k in ("bucket", "whole") else v.astype(np.int32)) for k, v in r.items()}
 
-    first = map_tables(docs, runs, f"{key}, first int, last int, at int, bucket long, whole long").checkpoint()
+    first = stored(map_tables(docs, runs, f"{key}, first int, last int, at int, bucket long, whole long"), "runs")
     again, differing = _refine(first)
-    listed = differing.groupBy("id", "h").agg(F.collect_list(F.struct("first", "last", "at")).alias("runs"))
-    wanted = docs.join(listed, docs["id"].eqNullSafe(listed["id"]) & (docs["h"] == listed["h"])).select(
-        docs["id"], docs["h"], "text", "runs")
-    second = map_tables(wanted, cells, f"{key}, first int, last int, end int, bucket long, whole long, before binary, after binary").checkpoint()
+    listed = stored(differing.groupBy("id", "h").agg(F.collect_list(F.struct("first", "last", "at")).alias("runs")), "listed")
+    wanted = within(docs, listed, ["id", "h"]).alias("d").join(listed, F.col("d.id").eqNullSafe(listed["id"]) & (F.col("d.h") == listed["h"])).select(
+        "d.id", "d.h", "text", "runs")
+    second = stored(map_tables(wanted, cells, f"{key}, first int, last int, end int, bucket long, whole long, before binary, after binary"), "cells")
     again_cells, differing = _refine(second)
 
     back = F.col("end") - F.col("start")  # bytes before the common part
@@ -192,10 +192,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     repeated ids are allowed. A cut may fall inside a multi-byte character. Input
     columns with the names of the new ones are replaced.
     """
-    rows = packed(docs, id=F.col(doc_id), h=F.xxhash64(text), text=F.col(text))
-    spans = repeated_spans(rows.select("id", "h", "text"), length)
-    joined = rows.join(spans, rows["id"].eqNullSafe(spans["id"]) & (rows["h"] == spans["h"]), "left").select("row", "text", "spans")
-    cut = joined.select("row", _without(length)("text", "spans").alias("cut"))
+    rows = packed(docs, id=F.col(doc_id), h=F.xxhash64(text))
+    spans = repeated_spans(docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("h"), F.col(text).alias("text")), length)
+    joined = rows.join(spans, rows["id"].eqNullSafe(spans["id"]) & (rows["h"] == spans["h"]), "left").select("row", "spans")
+    cut = joined.select("row", _without(length)(F.col(f"row.`{text}`"), "spans").alias("cut"))
     return unpacked(cut, kept_bytes=F.col("cut.kept"), n_removed=F.col("cut.removed"), n_spans=F.col("cut.spans"))
 
 
