@@ -24,14 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souklake.llm.frames import map_tables
+from souklake.llm.frames import map_tables, stored, within
 from souklake.llm.hashing import BASE, U64, mix, shingle_sets, slices
 from souklake.operators.graph import component_labels
 from souklake.session import ensure_checkpoint_dir
 
 BANDS, ROWS = 32, 4
-BINS, BITS = 4096, 2048
-MARGIN = 0.07  # four standard deviations of an estimate
+BINS, BITS = 8192, 4096
+MARGIN = 0.045  # almost four standard deviations of an estimate
 BLOCK = 1024  # classes of a key that are compared at a time with as many others
 
 
@@ -153,8 +153,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, similarity: float)
         offsets = np.append(0, np.cumsum(np.concatenate(lengths))).astype(np.int32)
         return {"id": batch["id"], "shingles": pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(hashes).view(np.int64)))}
 
-    named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    full = map_tables(texts.join(named, "id", "left_semi"), sets, f"id {kind}, shingles array<long>").checkpoint()
+    named = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    full = stored(map_tables(within(texts, named, ["id"]), sets, f"id {kind}, shingles array<long>"), "shingles")
     both = pairs.join(full.toDF("b", "_b"), "b").join(full.toDF("a", "_a"), "a")
     shared = both.select("a", "b", F.size("_a").alias("m"), F.size("_b").alias("n"), F.size(F.array_intersect("_a", "_b")).alias("shared"))
     return shared.where(F.col("shared") >= F.lit(similarity) * (F.col("m") + F.col("n") - F.col("shared"))).select("a", "b")
@@ -174,9 +174,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    prints = map_tables(
+    prints = stored(map_tables(
         texts, lambda batch: {"id": batch["id"]} | _fingerprints(batch["text"], size),
-        f"id {kind}, n_shingles long, samples int, set_a long, set_b long, bands array<long>, sketch binary").checkpoint()
+        f"id {kind}, n_shingles long, samples int, set_a long, set_b long, bands array<long>, sketch binary"), "sketches")
     sets = ["set_a", "set_b", "n_shingles"]
     classes = prints.where("n_shingles > 0 and id is not null").groupBy(*sets).agg(
         F.min("id").alias("id"), *[F.any_value(c).alias(c) for c in ("samples", "bands", "sketch")]).checkpoint()
