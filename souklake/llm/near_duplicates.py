@@ -153,7 +153,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, similarity: float)
         offsets = np.append(0, np.cumsum(np.concatenate(lengths))).astype(np.int32)
         return {"id": batch["id"], "shingles": pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(hashes).view(np.int64)))}
 
-    named = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    named = pairs.select(F.col("a").alias("id")).distinct().union(pairs.select("b").distinct())
     full = stored(map_tables(within(texts, named, ["id"]), sets, f"id {kind}, shingles array<long>"), "shingles")
     both = pairs.join(full.toDF("b", "_b"), "b").join(full.toDF("a", "_a"), "a")
     shared = both.select("a", "b", F.size("_a").alias("m"), F.size("_b").alias("n"), F.size(F.array_intersect("_a", "_b")).alias("shared"))
