@@ -11,6 +11,7 @@ from the end gives the ids. Time grows with the word's length, for any word.
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
@@ -57,7 +58,7 @@ class Vocabulary:
             if len(token) == 1 or i in self.parts:
                 self.automaton.add_word(token, (i, len(token)))
         self.automaton.make_automaton()
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
         self.split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
 
@@ -75,35 +76,44 @@ class Vocabulary:
             token, ends = self.parts[token][side], begins
 
     def stays(self, left: int, right: int) -> bool:
-        """Whether two neighbouring tokens are ever merged across their border."""
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) > 2_000_000:
-                self.pairs.clear()
-            edge = list(self._edge(right, 1))
-            known = self.pairs[left, right] = not any(
-                max(a_begins, b_begins) < self.ranks.get((a, b), -1) < min(a_ends, b_ends + 1)
-                for a, a_begins, a_ends in self._edge(left, 2) for b, b_begins, b_ends in edge)
-        return known
+        """Whether two neighbouring tokens are never merged across their border."""
+        edge = list(self._edge(right, 1))
+        return not any(max(a_begins, b_begins) < self.ranks.get((a, b), -1) < min(a_ends, b_ends + 1)
+                       for a, a_begins, a_ends in self._edge(left, 2) for b, b_begins, b_ends in edge)
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word, whose bytes are never merged with other words'."""
-        last: list[tuple[int, int]] = [(-1, 0)] * (len(data := word.encode()) + 1)
-        for end, (token, size) in self.automaton.iter(data.decode("latin-1").translate(self.letters)):
-            start = end + 1 - size
-            if last[end + 1][1] == 0 and (start == 0 or last[start][1] and self.stays(last[start][0], token)):
-                last[end + 1] = token, size
+        rest = word[1:] if word[:1] == " " else word
+        if rest.isascii() and rest.isalnum():  # such bytes stand for themselves
+            data = word if rest is word else self.letters[32] + rest
+        else:
+            data = word.encode().decode("latin-1").translate(self.letters)
+        last, sizes, pairs = [0] * (len(data) + 1), [0] * (len(data) + 1), self.pairs
+        for end, (token, size) in self.automaton.iter(data):
+            end += 1
+            if sizes[end]:
+                continue
+            if size < end:
+                pair = last[end - size] << 32 | token
+                stays = pairs.get(pair)
+                if stays is None:
+                    if len(pairs) > 1_000_000:
+                        pairs.clear()
+                    stays = pairs[pair] = self.stays(last[end - size], token)
+                if not stays:
+                    continue
+            last[end], sizes[end] = token, size
         ids, at = [], len(data)
         while at:
-            token, size = last[at]
-            ids.append(token)
-            at -= size
-        return ids[::-1]
+            ids.append(last[at])
+            at -= sizes[at]
+        ids.reverse()
+        return ids
 
     def _packed(self, word: str) -> bytes:
-        if len(self.words) > 400_000:
+        if len(self.words) > 600_000:
             self.words.clear()
-        ids = self.words[word] = np.array(self.encode_word(word), "<u4").tobytes()
+        ids = self.words[word] = array("I", self.encode_word(word)).tobytes()
         return ids
 
     def encode(self, text: str) -> np.ndarray:
