@@ -84,6 +84,12 @@ def day_literal_parts(day: dt.date) -> dict[str, Column]:
     return {"year": F.lit(day.year), "month": F.lit(day.month), "day": F.lit(day.day)}
 
 
+def hour_start(ts: Column | str) -> Column:
+    """A timestamp without zone cut to its hour, whatever the session's time zone."""
+    ts = _col(ts)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def ntz_lit(value: dt.datetime | str) -> Column:
     """A TIMESTAMP_NTZ literal, built from text so no time zone is involved."""
     text = value if isinstance(value, str) else value.isoformat(sep=" ")

@@ -4,6 +4,8 @@ statistics and outliers."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,11 +77,11 @@ def price_history_frame(cards: DataFrame) -> DataFrame:
 
 
 def catalog_price_history(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Price validity intervals per SKU, merged into a history table keyed by
-    (product_sku, valid_from); rerunning adds nothing."""
+    """Price validity intervals per SKU, merged into a history table in which
+    each SKU's stored intervals are replaced together; rerunning adds nothing."""
     lake = Lake(spark, lake_root or new_work_dir(spark, "catalog_price_history"))
     hist = price_history_frame(tables.catalog_cards(spark, tables_dir))
-    stored = lake.merge(hist, "silver", "price_history", ["product_sku", "valid_from"])
+    stored = lake.merge(hist, "silver", "price_history", ["product_sku"])
     return stored.withColumn("product_price", money_out("product_price"))
 
 
@@ -196,17 +198,17 @@ def price_outliers(spark: SparkSession, tables_dir: str, threshold: float = 5.0)
     """Current products whose price is more than ``threshold`` MADs from their subcategory's median."""
     cur = latest_catalog_frame(tables.catalog_cards(spark, tables_dir)).where(F.col("product_price").isNotNull())
     cur = cur.select("product_sku", F.trim("product_subcategory").alias("subcategory"), "product_price")
-    med = cur.groupBy("subcategory").agg(F.median("product_price").alias("median_price"))
+    med = cur.groupBy("subcategory").agg(F.median("product_price").cast("decimal(20,4)").alias("median_price"))
     dev = cur.join(med, "subcategory").withColumn("_dev", F.abs(F.col("product_price") - F.col("median_price")))
-    mad = dev.groupBy("subcategory").agg(F.median("_dev").alias("_mad"))
+    mad = dev.groupBy("subcategory").agg(F.median("_dev").cast("decimal(20,5)").alias("_mad"))
     return (
         dev.join(mad, "subcategory")
-        .where((F.col("_mad") > 0) & (F.col("_dev") > threshold * F.col("_mad")))
+        .where((F.col("_mad") > 0) & (F.col("_dev") > F.lit(Decimal(str(threshold))) * F.col("_mad")))
         .select(
             "product_sku",
             "subcategory",
             money_out("product_price").alias("product_price"),
             F.col("median_price").cast("double").alias("median_price"),
-            (F.col("_dev") / F.col("_mad")).cast("double").alias("score"),
+            F.col("_dev").cast("double") / F.col("_mad").cast("double").alias("score"),
         )
     )

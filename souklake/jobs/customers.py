@@ -45,11 +45,12 @@ def customer_city_history_frame(feed: DataFrame) -> DataFrame:
 
 
 def customer_city_history(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
-    """City validity intervals per customer, merged into a history table keyed by
-    (customer_id, valid_from); rerunning on the same input changes nothing."""
+    """City validity intervals per customer, merged into a history table in
+    which each customer's stored intervals are replaced together, so a late order leaves
+    one current row; rerunning on the same input changes nothing."""
     lake = Lake(spark, lake_root or new_work_dir(spark, "customer_city_history"))
     hist = customer_city_history_frame(tables.order_feed(spark, tables_dir))
-    return lake.merge(hist, "silver", "customer_city_history", ["customer_id", "valid_from"])
+    return lake.merge(hist, "silver", "customer_city_history", ["customer_id"])
 
 
 def customer_attribute_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,9 +212,12 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_customers_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per order day: customers, first-time customers and returning customers."""
     cd = _customer_days(spark, tables_dir)
-    g = cd.groupBy("order_day").agg(
+    seen = cd.groupBy("order_day").agg(
         F.count(F.lit(1)).alias("customers"), F.count_if(F.col("order_day") == F.col("cohort_day")).alias("new_customers")
     )
+    # Days whose orders all lack a customer id count 0.
+    days = _clean(spark, tables_dir).select(F.to_date("order_time").alias("order_day")).distinct()
+    g = days.join(seen, "order_day", "left").fillna(0, ["customers", "new_customers"])
     return g.withColumn("returning_customers", F.col("customers") - F.col("new_customers"))
 
 

@@ -238,7 +238,8 @@ def incremental_daily_gold(spark: SparkSession, tables_dir: str, lake_root: str
     lake = open_lake(spark, "incremental_daily_gold", lake_root)
     feed = tables.order_feed(spark, tables_dir)
     cards = tables.catalog_cards(spark, tables_dir)
-    pending = [d for d in landing_days(feed) if d not in _done_days(lake)]
+    done = _done_days(lake)
+    pending = [d for d in landing_days(feed) if d not in done]
     if days_per_run is not None:
         pending = pending[:days_per_run]
     for i in range(0, len(pending), chunk_days):
@@ -284,7 +285,7 @@ def spending_by_city_weekly(spark: SparkSession, tables_dir: str, week_start: st
     days = [first + dt.timedelta(days=i) for i in range(7)]
     lake = open_lake(spark, "spending_by_city_weekly", lake_root)
     feed = tables.order_feed(spark, tables_dir)
-    present = [d for d in landing_days(feed) if d in set(days)]
+    present = landing_days(feed.where(on_days("landed_at", days[0], days[-1])))
     if present:
         refresh_days(lake, feed, tables.catalog_cards(spark, tables_dir), present)
     if not lake.exists("gold", "spending_by_city"):

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from souklake.functions.columns import money_out, normalize_sku, parse_order_time, trim_lower
+from souklake.functions.columns import hour_start, money_out, normalize_sku, parse_order_time, trim_lower
 from souklake.jobs.catalog_history import latest_catalog_frame, price_history_frame
 from souklake.operators.frames import clean_orders, dedupe_orders, first_delivery, item_set
 from souklake.operators.history import asof_join
@@ -92,7 +92,7 @@ def late_order_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_volume_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing hour: records, distinct orders, repeats, late, unparsed, empty baskets."""
     feed = tables.order_feed(spark, tables_dir)
-    hour = F.date_trunc("hour", "landed_at").cast("timestamp_ntz")
+    hour = hour_start("landed_at")
     t = parse_order_time("order_date")
     g = feed.groupBy(hour.alias("landing_hour")).agg(
         F.count(F.lit(1)).alias("records"),

@@ -36,14 +36,12 @@ def order_totals(lines: DataFrame) -> DataFrame:
 def spending_by_city(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Order totals of the day joined to the day's customers, summed per city.
 
-    Order totals are summed per customer before the join (exact decimal sums
-    regroup freely), so the join sees one row per (day, customer) however many
+    Lines are summed per customer before the join (exact decimal sums regroup
+    freely), so the join sees one row per (day, customer) however many
     orders a customer placed. Orders with a NULL or unknown customer_id drop out
     in the inner join.
     """
-    per_customer = order_totals(lines).groupBy(DAY, "customer_id").agg(
-        F.sum("spending_per_order").alias("spending_per_order")
-    )
+    per_customer = lines.groupBy(DAY, "customer_id").agg(F.sum("product_price").alias("spending_per_order"))
     cust = customers.select(F.col("run_day").alias(DAY), "customer_id", "city")
     return (
         per_customer.join(cust, [DAY, "customer_id"], "inner")

@@ -34,6 +34,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(p) and files.getFileStatus(p).isDirectory()
+
+
 class SchemaMismatch(ValueError):
     """Raised when a write would change the type or columns of a stored table."""
 
@@ -123,8 +130,10 @@ class Lake:
         if self.fmt == "delta":
             self._replace_days_delta(balanced_df, layer, table, run_days, partition_cols)
             return
+        by_landing = "landed_on" in partition_cols
+        stored = self._landed_partitions(layer, table, run_days, partition_cols) if by_landing else set()
         obs = Observation(f"days_{layer}_{table}")
-        watched = balanced_df.observe(obs, F.collect_set(F.struct(*[F.col(c) for c in DAY_COLS])).alias("days"))
+        watched = balanced_df.observe(obs, F.collect_set(F.struct(*[F.col(c) for c in partition_cols])).alias("parts"))
         (
             watched.write.format(self.fmt)
             .mode("overwrite")
@@ -132,10 +141,12 @@ class Lake:
             .partitionBy(*partition_cols)
             .save(self.path(layer, table))
         )
-        if not clear_empty or list(partition_cols[:3]) != list(DAY_COLS):
-            return
-        written = {dt.date(r["year"], r["month"], r["day"]) for r in obs.get["days"] if r["year"] is not None}
         data_fields = [f for f in df.schema.fields if f.name not in partition_cols]
+        for part in sorted(stored - {tuple(r) for r in obs.get["parts"]}, key=str):
+            self._write_empty(layer, table, dict(zip(partition_cols, part)), T.StructType(data_fields))
+        if by_landing or not clear_empty or list(partition_cols[:3]) != list(DAY_COLS):
+            return
+        written = {dt.date(r["year"], r["month"], r["day"]) for r in obs.get["parts"] if r["year"] is not None}
         for day in sorted(set(run_days) - written):
             self._empty_partition(layer, table, day, T.StructType(data_fields), partition_cols)
 
@@ -175,8 +186,19 @@ class Lake:
         )
 
     def _empty_partition(self, layer, table, day, data_schema, partition_cols) -> None:
-        if len(partition_cols) != 3:
-            return
-        part = f"{self.path(layer, table)}/year={day.year}/month={day.month}/day={day.day}"
+        if len(partition_cols) == 3:
+            self._write_empty(layer, table, {"year": day.year, "month": day.month, "day": day.day}, data_schema)
+
+    def _write_empty(self, layer: str, table: str, part: dict, data_schema: T.StructType) -> None:
+        """Replace one stored partition by an empty file."""
+        names = [f"{k}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for k, v in part.items()]
         empty = self.spark.createDataFrame([], data_schema)
-        empty.write.format(self.fmt).mode("overwrite").save(part)
+        empty.write.format(self.fmt).mode("overwrite").save("/".join([self.path(layer, table), *names]))
+
+    def _landed_partitions(self, layer: str, table: str, run_days: Iterable[dt.date], partition_cols: Sequence[str]) -> set[tuple]:
+        """Stored partitions with rows that earlier runs for these landing days wrote: a
+        few for each day, read from partition values only."""
+        if self.stored_schema(layer, table) is None:
+            return set()
+        rows = self.read(layer, table).where(F.col("landed_on").isin(list(run_days)))
+        return {tuple(r) for r in rows.select(*partition_cols).distinct().collect()}

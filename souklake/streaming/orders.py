@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from souklake.functions.columns import money_out, normalize_sku, ntz_lit, parse_order_time
+from souklake.functions.columns import hour_start, money_out, normalize_sku, ntz_lit, parse_order_time
 from souklake.jobs.catalog_history import latest_catalog_frame, price_history_frame
 from souklake.operators.frames import first_delivery
 from souklake.operators.history import asof_join
@@ -148,7 +148,7 @@ def start_orders_per_hour(feed_stream: DataFrame, store: EpochStore, checkpoint:
         seen = _seen_max(store, epoch)
         kept, late = watermark_split(events, seen, delay_hours)
         counted = kept.select(
-            F.date_trunc("hour", "t").cast("timestamp_ntz").alias("window_start"),
+            hour_start("t").alias("window_start"),
             "order_id",
             F.coalesce(F.size("products"), F.lit(0)).cast("long").alias("units"),
         )
