@@ -24,13 +24,15 @@ def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*[F.col(f"row.`{c}`").alias(c) for c in kept], *[c.alias(k) for k, c in columns.items()])
 
 
-def map_tables(rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """Replace each Arrow batch by the columns that ``function`` makes from it."""
+def map_tables(rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str, size: int = 1000) -> DataFrame:
+    """Replace every ``size`` rows of an Arrow batch by the columns that ``function`` makes
+    from them. Memory is given back after each batch, as a Python worker outlives its task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_pydict(function(batch))
+            for start in range(0, batch.num_rows, size):
+                yield pa.RecordBatch.from_pydict(function(batch.slice(start, size)))
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -79,7 +79,7 @@ class Model:
         self.words: dict[str, float] = {}
 
     def word(self, word: str) -> float:
-        if len(self.words) > 150_000:
+        if len(self.words) > 50_000:
             self.words.clear()
         begin = word[:LONGEST]
         while begin not in self.known:
@@ -113,7 +113,7 @@ class Model:
 
 
 def train(docs: DataFrame, label: str = "label", text: str = "text", doc_id: str = "doc_id",
-          expressions: int = 150_000, calibration_rows: int = 10_000) -> Model:
+          expressions: int = 100_000, calibration_rows: int = 10_000) -> Model:
     """Fit a model on ``docs``, whose ``label`` is 1 (toxic), 0 or null (unknown).
 
     Unlabelled texts add to the shared counts only. One labelled text in five, and
