@@ -175,6 +175,7 @@ def _without(length: int):
             kept.append(np.frombuffer(data, np.uint8)[~gone].tobytes())
             removed.append(int(gone.sum()))
             runs.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
+        pa.default_memory_pool().release_unused()
         return pa.StructArray.from_arrays(
             [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())], ["kept", "removed", "spans"])
 
@@ -201,8 +202,4 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
 def readable(kept: Column) -> Column:
     """Bytes as text, without the halves of characters that a cut has left."""
-
-    def decode(values: pa.Array) -> pa.Array:
-        return pa.array([None if v.as_py() is None else v.as_py().decode("utf-8", "ignore") for v in values], pa.string())
-
-    return F.arrow_udf(decode, "string")(kept)
+    return F.translate(F.make_valid_utf8(kept.cast("string")), "\ufffd", "")
