@@ -209,6 +209,6 @@ def price_outliers(spark: SparkSession, tables_dir: str, threshold: float = 5.0)
             "subcategory",
             money_out("product_price").alias("product_price"),
             F.col("median_price").cast("double").alias("median_price"),
-            F.col("_dev").cast("double") / F.col("_mad").cast("double").alias("score"),
+            (F.col("_dev").cast("double") / F.col("_mad").cast("double")).alias("score"),
         )
     )
