@@ -111,7 +111,7 @@ class Vocabulary:
         return ids
 
     def _packed(self, word: str) -> bytes:
-        if len(self.words) > 600_000:
+        if len(self.words) > 300_000:
             self.words.clear()
         ids = self.words[word] = array("I", self.encode_word(word)).tobytes()
         return ids
@@ -124,7 +124,11 @@ class Vocabulary:
         return np.frombuffer(b"".join(out), "<u4")
 
     def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
+        return text_of(ids, self.bytes)
+
+
+def text_of(ids: np.ndarray, tokens: dict[int, bytes]) -> str:
+    return b"".join(map(tokens.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "ids") -> DataFrame:
@@ -133,11 +137,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(texts: pa.Array) -> pa.Array:
-        parts = [shared.value.encode(t or "") for t in texts.to_pylist()]
+        pa.default_memory_pool().release_unused()
+        parts = [shared.value.encode(t.as_py() or "") for t in texts]
         offsets = np.append(0, np.cumsum([len(p) for p in parts])).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts).astype(np.int32)))
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts).view(np.int32)))
 
-    rows = packed(docs, text=F.col(text)).select("row", F.arrow_udf(run, "array<int>")("text").alias("ids"))
+    once = F.arrow_udf(run, "array<int>").asNondeterministic()  # else Spark encodes again for each later use of the ids
+    rows = packed(docs, text=F.col(text)).select("row", once("text").alias("ids"))
     return unpacked(rows, **{ids: F.col("ids")})
 
 
@@ -154,9 +160,9 @@ def _bytes_of_ids(values: pa.Array) -> pa.Array:
 
 def decoded(ids: Column, docs: DataFrame, vocabulary: Vocabulary) -> Column:
     """The text of an integer array of ids of ``docs``; a null array is an empty text."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary.bytes)
 
     def run(values: pa.Array) -> pa.Array:
-        return pa.array([shared.value.decode(v.values.to_numpy()) if v.is_valid else "" for v in values], pa.string())
+        return pa.array([text_of(v.values.to_numpy(), shared.value) if v.is_valid else "" for v in values], pa.string())
 
     return F.arrow_udf(run, "string")(ids)
