@@ -179,7 +179,8 @@ def _without(length: int):
         return pa.StructArray.from_arrays(
             [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())], ["kept", "removed", "spans"])
 
-    return F.arrow_udf(cut, "kept binary, removed long, spans long")
+    # Else Spark cuts a second time to answer a filter on the results.
+    return F.arrow_udf(cut, "kept binary, removed long, spans long").asNondeterministic()
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", length: int = 400) -> DataFrame:
