@@ -101,11 +101,14 @@ def recommend(items: DataFrame, top: int = 10, rank: int = 16, max_iter: int = 1
 
 # ---- demand forecast ----------------------------------------------------------------
 def daily_units_by_subcategory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Units per (current trimmed subcategory, order day), with zero days filled in."""
+    """Units per (current trimmed subcategory, order day), with zero days filled in.
+    Orders dated after the latest landing day have a wrong date and do not count."""
+    latest = tables.order_feed(spark, tables_dir).agg(F.max(F.to_date("landed_at"))).first()[0]
     cards = tables.catalog_cards(spark, tables_dir)
     sub = latest_catalog_frame(cards).select(F.col("product_sku").alias("sku"), F.trim("product_subcategory").alias("subcategory"))
     units = (
         _clean_items(spark, tables_dir)
+        .where(F.to_date("order_time") <= F.lit(latest))
         .join(sub, "sku")
         .groupBy("subcategory", F.to_date("order_time").alias("day"))
         .agg(F.count(F.lit(1)).alias("units"))

@@ -23,6 +23,16 @@ def test_forecast_matches_least_squares(spark, mid_dir):
         assert abs(got[sub] - max(intercept + slope, 0.0)) < 1e-6 * max(1.0, abs(intercept))
 
 
+def test_forecast_ignores_orders_dated_after_the_last_landing(spark, small_dir, work):
+    feed = spark.read.parquet(f"{small_dir}/order_feed.parquet")
+    # An order made up for this test: copied from a real row, dated months ahead.
+    ahead = feed.where("size(products) > 0").limit(1).withColumns({"order_id": F.lit("ahead"), "order_date": F.lit("2031-06-01 10:00:00")})
+    feed.unionByName(ahead).write.parquet(f"{work}/order_feed.parquet")
+    spark.read.parquet(f"{small_dir}/catalog_cards.parquet").write.parquet(f"{work}/catalog_cards.parquet")
+    rows = lambda folder: sorted(map(tuple, models.demand_forecast(spark, folder).collect()))
+    assert rows(work) == rows(small_dir) != []
+
+
 def test_segments_cover_customers_once(spark, mid_dir):
     seg = models.customer_segments(spark, mid_dir, k=4)
     rows = seg.collect()
