@@ -16,8 +16,7 @@ from souklake.session import new_work_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that the models, trained on all labels, call toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    model = toxicity.train(jobs.labelled(docs.select("doc_id", "text"), labels))
-    return toxicity.score_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
+    return toxicity.score_toxicity(jobs.labelled(docs, labels)).where("score < 0.5").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir).select("doc_id", "text")
     held_out = fold(F.col("doc_id"), 5) == 0
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out)
-    scored = toxicity.score_toxicity(docs, toxicity.train(labelled(docs, labels)))
+    scored = toxicity.score_toxicity(labelled(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
