@@ -78,7 +78,8 @@ def in_band(data: memoryview, compressor: zstandard.ZstdCompressor) -> tuple[flo
     ratio = len(compressor.compress(data)) / size
     low, high = next(b[1:] for b in reversed(BANDS) if size >= b[0])
     good = low <= ratio <= high
-    for start in range(0, size - CHUNK + 1 if size > CHUNK else 0, CHUNK):
+    # The last chunk ends where the text ends, so it may overlap the one before.
+    for start in [*range(0, size - CHUNK, CHUNK), size - CHUNK] if size > CHUNK else []:
         good = good and CHUNK_BAND[0] <= len(compressor.compress(data[start : start + CHUNK])) / CHUNK <= CHUNK_BAND[1]
     return ratio, good
 

@@ -40,6 +40,7 @@ def test_bands_keep_prose_and_reject_repetition_and_noise(spark, mid_dir):
     noise = ["".join(chr(r.randrange(33, 127)) + " " * (r.random() < 0.2) for _ in range(1500)) for _ in range(5)]
     looped = [" ".join(f"{w}{i % 7}" for i, w in enumerate("one two three four five six".split() * 60)) for _ in range(5)]
     stretch = [" ".join(prose)[:20_000] + " " + "=" * 9_000]
-    docs = spark.createDataFrame([(k, t) for k, ts in enumerate((prose, noise, looped, stretch)) for t in ts], "doc_id int, text string")
+    ending = [" ".join(prose).encode()[: 4096 * n].decode(errors="ignore") + "=" * 4000 for n in (1, 2, 3)]
+    docs = spark.createDataFrame([(k, t) for k, ts in enumerate((prose, noise, looped, stretch, ending)) for t in ts], "doc_id int, text string")
     kept = {(x.doc_id, x.kept): x["count"] for x in judge(docs).where("n_words >= 50").groupBy("doc_id", "kept").count().collect()}
-    assert (0, False) not in kept and {k for k in kept if k[0]} == {(1, False), (2, False), (3, False)}
+    assert (0, False) not in kept and {k for k in kept if k[0]} == {(1, False), (2, False), (3, False), (4, False)}
