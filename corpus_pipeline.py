@@ -26,9 +26,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that still occur in several places, and the
-    documents of which nothing is left by that."""
-    cut = repeats.remove_repeats(docs)
+    """Cut passages of over 50 words, or of 400 bytes or more, that still occur in several
+    places, and the documents of which nothing is left by that."""
+    cut = repeats.remove_repeats(docs, words=51)
     text = F.when(F.col("n_removed") > 0, repeats.readable(F.col("kept_bytes"))).otherwise(F.col("text"))
     kept = cut.where("n_removed = 0 or length(kept_bytes) > 0").withColumn("text", text)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)

@@ -25,12 +25,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souklake.llm.frames import map_tables, packed, stored, unpacked, within
-from souklake.llm.hashing import BASE, U64, inverse_powers, mix, powers, slices, utf8_buffer
+from souklake.llm.hashing import BASE, U64, inverse_powers, mix, powers, slices, utf8_buffer, word_bounds
 
 CELL = 16  # starts in a cell of the second step
 GRAM = 100  # bytes of the part under which a string is filed
 
 
+def _places(starts: np.ndarray, ends: np.ndarray, pad: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where words go that fill ``pad`` bytes at least, a space included: the end of each
+    word's room, and for each byte of a word its place before and after."""
+    n = ends - starts
+    room = np.cumsum(np.maximum(n + 1, pad))
+    byte = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    return room, np.repeat(starts, n) + byte, np.repeat(room - np.maximum(n + 1, pad), n) + byte
+
+
+def _buffer(texts: pa.Array, pad: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes and offsets of the texts; with ``pad``, of their words, each filled up with spaces."""
+    data, offsets = utf8_buffer(texts)
+    if not pad:
+        return data, offsets
+    starts, ends, before = word_bounds(data, offsets)
+    room, old, new = _places(starts, ends, pad)
+    room = np.append(0, room)
+    out = np.full(room[-1], 0x20, np.uint8)
+    out[new] = data[old]
+    return out, room[before]
+
+
 def _sums(data: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(data) + 1, U64)
     np.cumsum((data + U64(1)) * powers(len(data)), out=sums[1:])
@@ -52,11 +74,11 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(after[:n], before[width - 1 : width - 1 + n])
 
 
-def _runs(texts: pa.Array, length: int, gram: int) -> dict[str, np.ndarray]:
+def _runs(texts: pa.Array, length: int, gram: int, pad: int) -> dict[str, np.ndarray]:
     """Runs of starts by text: first and last start, place of the part, and both identifiers."""
     found, done = [], 0
     for part in slices(texts):
-        data, offsets = utf8_buffer(part)
+        data, offsets = _buffer(part, pad)
         if len(data) >= length:
             sums = _sums(data)
             grams = mix((sums[gram:] - sums[:-gram]) * inverse_powers(len(sums))[: len(sums) - gram])
@@ -76,11 +98,11 @@ def _runs(texts: pa.Array, length: int, gram: int) -> dict[str, np.ndarray]:
     return {k: np.concatenate([f[i] for f in found]) if found else np.zeros(0, np.int64) for i, k in enumerate(names)}
 
 
-def _cells(texts: pa.Array, runs: pa.ListArray, length: int) -> dict:
+def _cells(texts: pa.Array, runs: pa.ListArray, length: int, pad: int) -> dict:
     """Cut the listed runs of each text into cells, with the bytes that differ inside one."""
     out, done = [], 0
     for part in slices(texts):
-        data, offsets = utf8_buffer(part)
+        data, offsets = _buffer(part, pad)
         own = runs.slice(done, len(part))
         text = np.repeat(np.arange(len(part)), pa.compute.list_value_length(own).to_numpy())
         first, last, at = (own.flatten().field(k).to_numpy().astype(np.int64) for k in ("first", "last", "at"))
@@ -122,21 +144,22 @@ def _refine(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return shared.where("not mixed").drop("mixed").unionByName(again), contents.select("bucket", "whole", "r.*")
 
 
-def repeated_spans(docs: DataFrame, length: int = 400, gram: int = GRAM) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 400, gram: int = GRAM, pad: int = 0) -> DataFrame:
     """``docs(id, h, text)`` -> ``(id, h, spans)``: the starts, as ``(first, last)``
     ranges, at which a string of ``length`` bytes begins that also begins elsewhere.
-    ``h`` tells rows with the same id apart. Texts without such a start have no row."""
+    ``h`` tells rows with the same id apart. Texts without such a start have no row.
+    With ``pad``, strings are those of the words, each filled up to ``pad`` bytes."""
     gram = min(gram, length - CELL)
     key = f"id {docs.schema['id'].dataType.simpleString()}, h long"
 
     def runs(batch: pa.RecordBatch) -> dict:
-        r = _runs(batch["text"], length, gram)
+        r = _runs(batch["text"], length, gram, pad)
         text = r.pop("text")
         return {"id": batch["id"].take(pa.array(text)), "h": batch["h"].take(pa.array(text))} | {
             k: _signed(v if k in ("bucket", "whole") else v.astype(np.int32)) for k, v in r.items()}
 
     def cells(batch: pa.RecordBatch) -> dict:
-        r = _cells(batch["text"], batch["runs"], length)
+        r = _cells(batch["text"], batch["runs"], length, pad)
         text = r.pop("text")
         return {"id": batch["id"].take(pa.array(text)), "h": batch["h"].take(pa.array(text))} | {
             k: _binary(v) if v.ndim == 2 else _signed(v if k in ("bucket", "whole") else v.astype(np.int32)) for k, v in r.items()}
@@ -160,7 +183,34 @@ def repeated_spans(docs: DataFrame, length: int = 400, gram: int = GRAM) -> Data
     return spans.groupBy("id", "h").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
-def _without(length: int):
+def _covered(size: int, spans: pa.Scalar, length: int) -> np.ndarray:
+    edge = np.zeros(size + 1, np.int32)
+    np.add.at(edge, spans.values.field("first").to_numpy(), 1)
+    np.add.at(edge, spans.values.field("last").to_numpy() + length, -1)
+    return np.cumsum(edge[:-1]) > 0
+
+
+def _covered_words(data: np.ndarray, spans: pa.Scalar, length: int, words: int) -> np.ndarray:
+    """Marks the bytes of stretches of ``words`` words or ``length`` bytes at least that
+    the spans over filled-up words cover, with the blanks inside."""
+    pad = length // words
+    starts, ends, _ = word_bounds(data, np.array([0, len(data)]))
+    room, old, new = _places(starts, ends, pad)
+    gone = np.zeros(len(data) + 2, bool)  # a byte before and one after the text
+    gone[old + 1] = _covered(room[-1], spans, words * pad)[new]
+    inside = gone[ends[:-1]] & gone[starts[1:] + 1]
+    edge = np.zeros(len(gone), np.int8)
+    edge[ends[:-1][inside] + 1], edge[starts[1:][inside] + 1] = 1, -1
+    gone |= np.cumsum(edge) > 0
+    first, last = np.flatnonzero(np.diff(gone.astype(np.int8))).reshape(-1, 2).T
+    whole = np.searchsorted(ends, last, "right") - np.searchsorted(starts, first)
+    short = (whole < words) & (last - first < length)
+    for a, b in zip(first[short], last[short]):
+        gone[a + 1 : b + 1] = False
+    return gone[1:-1]
+
+
+def _without(length: int, words: int | None):
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         kept, removed, runs = [], [], []
         for text, own in zip(texts, spans):
@@ -168,11 +218,9 @@ def _without(length: int):
             if not own.is_valid:
                 kept.append(data), removed.append(0), runs.append(0)
                 continue
-            edge = np.zeros(len(data) + 1, np.int32)
-            np.add.at(edge, own.values.field("first").to_numpy(), 1)
-            np.add.at(edge, own.values.field("last").to_numpy() + length, -1)
-            gone = np.cumsum(edge[:-1]) > 0
-            kept.append(np.frombuffer(data, np.uint8)[~gone].tobytes())
+            data = np.frombuffer(data, np.uint8)
+            gone = _covered_words(data, own, length, words) if words else _covered(len(data), own, length)
+            kept.append(data[~gone].tobytes())
             removed.append(int(gone.sum()))
             runs.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
         pa.default_memory_pool().release_unused()
@@ -183,7 +231,7 @@ def _without(length: int):
     return F.arrow_udf(cut, "kept binary, removed long, spans long").asNondeterministic()
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", length: int = 400, words: int | None = None) -> DataFrame:
     """Add ``kept_bytes`` (the text's UTF-8 bytes without repeated passages), ``n_removed``
     (bytes) and ``n_spans`` (removed stretches) to every row of ``docs``.
 
@@ -193,11 +241,16 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     Repeated rows are copies of each other, so they lose all long passages; null or
     repeated ids are allowed. A cut may fall inside a multi-byte character. Input
     columns with the names of the new ones are replaced.
+
+    With ``words``, repeated passages of that many words go too, however short the words
+    are, and the blanks between words need not be the same.
     """
+    pad = length // words if words else 0
     rows = packed(docs, id=F.col(doc_id), h=F.xxhash64(text))
-    spans = repeated_spans(docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("h"), F.col(text).alias("text")), length)
+    spans = repeated_spans(docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("h"), F.col(text).alias("text")),
+                           words * pad if words else length, pad=pad)
     joined = rows.join(spans, rows["id"].eqNullSafe(spans["id"]) & (rows["h"] == spans["h"]), "left").select("row", "spans")
-    cut = joined.select("row", _without(length)(F.col(f"row.`{text}`"), "spans").alias("cut"))
+    cut = joined.select("row", _without(length, words)(F.col(f"row.`{text}`"), "spans").alias("cut"))
     return unpacked(cut, kept_bytes=F.col("cut.kept"), n_removed=F.col("cut.removed"), n_spans=F.col("cut.spans"))
 
 

@@ -62,3 +62,17 @@ def test_empty_table_and_readable_bytes(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     cut = spark.createDataFrame([(bytearray("é".encode()[1:] + b"ab"),), (None,)], "kept binary")
     assert [r[0] for r in cut.select(readable(cut.kept)).collect()] == ["ab", None]
+
+
+def test_passages_of_many_short_words(spark):
+    r = random.Random(7)
+    word = lambda: "".join(r.choice("abcdefghé") for _ in range(r.randrange(3, 6)))
+    some = lambda n: [word() for _ in range(n)]
+    long, short, wide = some(51), some(40), ["".join(some(30)) for _ in range(5)]
+    parts = [(a, p, b) for p in (long, short, wide) for a, b in ((some(90), some(70)), (some(20), some(30)))]
+    docs = spark.createDataFrame([(i, " \n"[i % 2].join(a + p + b)) for i, (a, p, b) in enumerate(parts)] + [(6, None), (7, " ")], "doc_id int, text string")
+    kept = {x.doc_id: bytes(x.kept_bytes).decode(errors="ignore").split() for x in remove_repeats(docs, words=51).collect()}
+    for i, (a, p, b) in enumerate(parts):
+        rest = len(a + b) + (len(p) if p is short else 0)
+        assert rest - 2 <= len(kept[i]) <= rest + 1 and kept[i][:10] == a[:10] and kept[i][-10:] == b[-10:]
+    assert kept[6] == kept[7] == []
