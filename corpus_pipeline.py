@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souklake.llm import jobs, near_duplicates, packing, private_data, repeats, toxicity
+from souklake.llm.frames import stored
 from souklake.session import new_work_dir
 
 
@@ -20,9 +21,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates. Documents without an id stay."""
-    dropped = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates. Rows are told apart by a number, as
+    some may share an id or have none."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    dropped = near_duplicates.near_duplicates(rows, doc_id="_row").where("not kept").select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
