@@ -165,7 +165,7 @@ def score_toxicity(docs: DataFrame, label: str = "label", text: str = "text", do
     ``label`` is 1 (toxic), 0 or null (unknown).
 
     Unlabelled texts add to the shared counts only. One labelled text in five, and
-    ``calibration_rows`` at most, fits the curve instead of the counts. Null and empty
+    about ``calibration_rows`` at most, fits the curve; all others are counted. Null and empty
     texts get the score of a text without telling words. Without both labels in the data
     every text scores 0.5 or the share of the one label. An input column ``score`` is
     replaced."""
@@ -173,12 +173,11 @@ def score_toxicity(docs: DataFrame, label: str = "label", text: str = "text", do
     place = F.pmod(F.xxhash64(F.col(doc_id).cast("string")), F.lit(1 << 30))
     texts = docs.select(F.col(text).alias("text"), F.when(F.col(label).isin(0, 1), F.col(label)).cast("int").alias("label"), place.alias("place"),
                         *[c.alias(k) for k, c in key.items()])
-    rest = F.col("place") < (1 << 30) // 5
-    values = word_values(count_words(texts.withColumn("label", F.when(~rest, F.col("label")))))
+    n = texts.where("label is not null").count()
+    held = F.col("place") < int((1 << 30) * min(1 / 5, calibration_rows / max(n, 1)))
+    values = word_values(count_words(texts.withColumn("label", F.when(~held, F.col("label")))))
     features = stored(text_features(texts, values), "features")
-    n = texts.where(rest & F.col("label").isNotNull()).count()
-    sample = texts.where(F.col("label").isNotNull() & (F.col("place") < int((1 << 30) / 5 * min(1, calibration_rows / max(n, 1)))))
-    rows = sorted(sample.select("a", "b", "label").join(features, ["a", "b"]).select("x", "label").collect())
+    rows = sorted(texts.where(held & F.col("label").isNotNull()).select("a", "b", "label").join(features, ["a", "b"]).select("x", "label").collect())
     weights = fit(np.array([r.x for r in rows]), np.array([r.label for r in rows], float)) if rows else np.zeros(4)
     scores = features.select("a", "b", _score(F.col("x"), weights).alias("score"))
     scores = F.broadcast(scores) if scores.count() <= TEXTS else scores

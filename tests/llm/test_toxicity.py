@@ -66,3 +66,11 @@ def test_scores_of_all_rows(spark):
     got = tx.score_toxicity(docs).collect()
     assert len(got) == len(rows) and all((x.score >= 0.5) == ("zorgl" in (x.text or "")) for x in got)
     assert tx.score_toxicity(docs.limit(0)).collect() == []
+
+
+def test_only_the_calibration_sample_is_left_out_of_the_counts(spark, monkeypatch):
+    counted = []
+    monkeypatch.setattr(tx, "count_words", lambda docs, count=tx.count_words: counted.append(docs.where("label is not null").count()) or count(docs))
+    docs = spark.range(2000).selectExpr("id as doc_id", "concat('word ', id % 7) as text", "int(id % 2) as label")
+    tx.score_toxicity(docs, calibration_rows=20)
+    assert 1950 < counted[0] < 2000
