@@ -31,7 +31,7 @@ from souklake.session import ensure_checkpoint_dir
 
 BANDS, ROWS = 32, 4
 BINS, BITS = 8192, 4096
-MARGIN = 0.045  # almost four standard deviations of an estimate
+MARGIN, MORE = 0.045, 0.015  # almost four standard deviations of an estimate, and what full bins add
 BLOCK = 1024  # classes of a key that are compared at a time with as many others
 
 
@@ -76,6 +76,12 @@ def estimate(n: np.ndarray, samples: np.ndarray, sketches: np.ndarray, i: np.nda
     return alike
 
 
+def margin(m: np.ndarray | int, n: np.ndarray | int) -> np.ndarray:
+    """By how much an estimate may be too low. It grows with the share of bins that the
+    sets fill, as more samples then share the bits of a sketch."""
+    return MARGIN - MORE * np.expm1(-(m + n) / 2 / BINS) + 3 / (m + n)  # a lost sample weighs more in a small set
+
+
 def _tree(n: np.ndarray, samples: np.ndarray, sketches: np.ndarray, similarity: float) -> list[tuple[np.ndarray, np.ndarray]]:
     """Links that tie all members of a key that look alike, directly or over others."""
     free, edges = np.arange(len(n)), []
@@ -99,8 +105,7 @@ def _across(n: np.ndarray, samples: np.ndarray, sketches: np.ndarray, groups: np
     sizes = np.bincount(groups)
     for member in np.flatnonzero(groups != sizes.argmax()):
         others = every[(groups != groups[member]) & ((groups == sizes.argmax()) | (every > member))]
-        least = similarity - MARGIN - 3 / (n[member] + n[others])  # a lost sample weighs more in a small set
-        near = others[estimate(n, samples, sketches, member, others) >= least]
+        near = others[estimate(n, samples, sketches, member, others) >= similarity - margin(n[member], n[others])]
         near = near[bands[member][(bands[near] == bands[member]).argmax(1)] == band]
         edges.append((np.full(len(near), member), near))
     return edges

@@ -93,3 +93,18 @@ def test_sketches_estimate_the_similarity():
             off.append(got - len(a & b) / len(a | b))
             assert np.diff(shingle_sets(texts)[1]).tolist() == [len(a), len(b)]
         assert np.std(off) < nd.MARGIN / 3.5 and max(map(abs, off)) < nd.MARGIN + 3 / (2 * size)
+
+
+def test_margin_covers_estimates_of_very_long_texts():
+    r, n, off = np.random.default_rng(6), 60_000, []
+    for _ in range(100):
+        base = r.integers(0, 1 << 60, n)
+        copy = base.copy()
+        copy[r.choice(n, n // 35, replace=False)] = r.integers(0, 1 << 60, n // 35)
+        texts = pa.array([" ".join(map(str, x.tolist())) for x in (base, copy)])
+        a, b = (set(shingle_sets(texts.slice(k, 1))[0].tolist()) for k in (0, 1))
+        prints = nd._fingerprints(texts, 5)
+        sketches = np.frombuffer(b"".join(prints["sketch"].to_pylist()), np.uint64).reshape(2, -1)
+        got = nd.estimate(prints["n_shingles"].to_numpy(), prints["samples"].to_numpy(), sketches, 0, np.array([1]))[0]
+        off.append(got - len(a & b) / len(a | b))
+    assert np.std(off) < nd.margin(n, n) / 4
