@@ -7,7 +7,7 @@ number of Python objects.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -76,10 +76,11 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return data + ((data >= 0x41) & (data <= 0x5A)).astype(np.uint8) * np.uint8(32)
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the number of words before each text."""
+def word_bounds(data: np.ndarray, offsets: np.ndarray, separates: Callable[[np.ndarray], np.ndarray] = is_space) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the number of words before each text. ``separates``
+    marks the bytes that are in no word."""
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~is_space(data)
+    inside[:-1] = ~separates(data)
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     cut = offsets[1:-1]

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souklake.llm import bpe, languages, near_duplicates, packing, private_data, quality, repeats, toxicity
+from souklake.llm import bpe, languages, near_duplicates, packing, private_data, quality, repeats, toxicity, vector_codes
+from souklake.llm.frames import stored
 
 LABEL_ROWS = 4_000_000  # labels up to this number are sent to all tasks, else the join shuffles
 
@@ -87,3 +88,14 @@ def documents_with_pseudonyms(spark: SparkSession, tables_dir: str, key: str = "
     """All documents with personal data replaced by pseudonyms. Whoever publishes the
     result passes a secret ``key``."""
     return private_data.pseudonymise(documents(spark, tables_dir), key)
+
+
+def compressed_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code each embedding in 16 bytes, with its error and the error of all with its label."""
+    coded, books = vector_codes.compress(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    code = F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+    rows = coded.select("id", "label", code.alias("code"), F.aggregate("errors", F.lit(0).cast("long"), lambda a, b: a + b).alias("error"))
+    # Read back from files, the sums have a known size, by which Spark picks the join.
+    sums = stored(rows.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors").withColumnRenamed("label", "of")
+    return rows.join(sums, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256"))
