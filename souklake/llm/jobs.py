@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souklake.llm import bpe, languages, near_duplicates, packing, private_data, quality, repeats, toxicity, vector_codes
+from souklake.llm import benchmark_hits, bpe, languages, near_duplicates, packing, private_data, quality, repeats, toxicity, vector_codes
 from souklake.llm.frames import stored
 
 LABEL_ROWS = 4_000_000  # labels up to this number are sent to all tasks, else the join shuffles
@@ -99,3 +99,11 @@ def compressed_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     sums = stored(rows.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors").withColumnRenamed("label", "of")
     return rows.join(sums, F.col("label").eqNullSafe(F.col("of")), "left").select(
         F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of the benchmark, and of which items."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    found = benchmark_hits.find_passages(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
