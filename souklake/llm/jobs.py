@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souklake.llm import benchmark_hits, bpe, languages, near_duplicates, packing, private_data, quality, repeats, toxicity, vector_codes
+from souklake.llm import benchmark_hits, bpe, languages, near_duplicates, packing, private_data, quality, repeats, source_terms, toxicity, vector_codes
 from souklake.llm.frames import stored
 
 LABEL_ROWS = 4_000_000  # labels up to this number are sent to all tasks, else the join shuffles
@@ -107,3 +107,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = benchmark_hits.find_passages(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the sources of each language differ from one another, and the words each prefers."""
+    return source_terms.audit(documents(spark, tables_dir))
