@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from souklake.functions.columns import as_date, money_out, on_days, parse_order_time
 from souklake.plans import gold, report, silver
-from souklake.plans.refresh import RefreshOptions, landing_days, refresh_all, refresh_day, refresh_days
+from souklake.plans.refresh import RefreshOptions, landing_days, refresh_all, refresh_day, refresh_days, store_lines
 from souklake.session import new_work_dir
 from souklake.sources import schemas as S
 from souklake.sources import tables
@@ -80,9 +80,7 @@ def silver_order_lines(spark: SparkSession, tables_dir: str, run_date: str = DEF
     day = as_date(run_date)
     lake = open_lake(spark, "silver_order_lines", lake_root)
     feed, cards = _inputs(spark, tables_dir, day)
-    lines = silver.order_lines(feed, silver.products(cards), spread_by_day=True)
-    lake.replace_days(lines, "silver", "order_lines", [day], ("year", "month", "day", "landed_on"), clear_empty=False,
-                      rebalance=False)
+    store_lines(lake, feed, silver.products(cards), [day])
     out = lake.read("silver", "order_lines", S.SILVER_ORDER_LINES).where(F.col("landed_on") == F.lit(day))
     return out.withColumn("product_price", money_out("product_price")).select(*SILVER_LINE_COLUMNS)
 
@@ -182,6 +180,20 @@ def daily_refresh(spark: SparkSession, tables_dir: str, lake_root: str | None =
     return out.withColumn("product_price", money_out("product_price"))
 
 
+def daily_refresh_late_orders(spark: SparkSession, tables_dir: str, late_days: int = 1, lake_root: str | None = None,
+                              mode: str = "replace", fmt: str = "parquet") -> DataFrame:
+    """Rebuild all six tables for every order date, with the orders that landed up to
+    ``late_days`` after it; returns the stored gold rows of all days.
+
+    Orders of the last hour of a day land after midnight. Here they count on the day
+    they were placed. ``mode="append"`` adds to stored days instead of replacing them.
+    """
+    lake = open_lake(spark, "daily_refresh_late_orders", lake_root, fmt)
+    feed, cards = tables.order_feed(spark, tables_dir), tables.catalog_cards(spark, tables_dir)
+    refresh_all(lake, feed, cards, late_days=late_days, mode=mode)
+    return report.stored_gold(lake)
+
+
 def units_total_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units total (lines with a known category, dated their landing day) for every landing day.
 

@@ -41,12 +41,15 @@ def spending_by_city(lines: DataFrame, customers: DataFrame) -> DataFrame:
     orders a customer placed. Orders with a NULL or unknown customer_id drop out
     in the inner join.
     """
-    per_customer = lines.groupBy(DAY, "customer_id").agg(F.sum("product_price").alias("spending_per_order"))
+    return _by_city(lines.groupBy(DAY, "customer_id").agg(F.sum("product_price").alias("spending")), customers)
+
+
+def _by_city(per_customer: DataFrame, customers: DataFrame) -> DataFrame:
     cust = customers.select(F.col("run_day").alias(DAY), "customer_id", "city")
     return (
         per_customer.join(cust, [DAY, "customer_id"], "inner")
         .groupBy(DAY, "city")
-        .agg(F.sum("spending_per_order").alias("spending_by_city"))
+        .agg(F.sum("spending").alias("spending_by_city"))
         .select("city", "spending_by_city", *_ymd(), DAY)
     )
 
@@ -59,3 +62,30 @@ def orders_by_hour(lines: DataFrame, distinct_orders: bool = False) -> DataFrame
         .agg(agg.alias("orders_count"))
         .select("orders_count", "order_hour", *_ymd(), DAY)
     )
+
+
+# Which of (category, customer, hour) a row of ``figures`` is grouped by.
+BY_CATEGORY, BY_CUSTOMER, BY_HOUR = 0b011, 0b101, 0b110
+
+
+def figures(lines: DataFrame) -> DataFrame:
+    """Everything that the three gold tables need, from one pass over the lines: units by
+    category, spending by customer and lines by hour, told apart by ``part``."""
+    keys = ["product_category", "customer_id", "order_hour"]
+    rows = lines.withColumn("order_hour", F.hour("order_date"))
+    return rows.groupingSets([[DAY, k] for k in keys], DAY, *keys).agg(
+        F.grouping_id().alias("part"),
+        F.count("product_category").alias("units"),
+        F.sum("product_price").alias("spending"),
+        F.count("order_id").alias("orders"),
+    )
+
+
+def tables_from_figures(found: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
+    """The gold tables by name; the same rows as from the lines themselves."""
+    part = lambda p: found.where(F.col("part") == p)
+    return {
+        "units_by_category": part(BY_CATEGORY).select("product_category", F.col("units").alias("products_count"), *_ymd(), DAY),
+        "spending_by_city": _by_city(part(BY_CUSTOMER).select(DAY, "customer_id", "spending"), customers),
+        "orders_by_hour": part(BY_HOUR).select(F.col("orders").alias("orders_count"), "order_hour", *_ymd(), DAY),
+    }

@@ -25,6 +25,7 @@ from souklake.sources import schemas as S
 from souklake.sources.lake import DAY_COLS, Lake
 
 LINE_PARTITIONS = (*DAY_COLS, "landed_on")
+CATALOG_ROWS = 300_000  # rows of a run's catalog, about 100 bytes each, that are sent to every task
 
 
 @dataclass(frozen=True)
@@ -46,10 +47,10 @@ def _chunks(days: list[dt.date], size: int) -> list[list[dt.date]]:
     return [days[i : i + size] for i in range(0, len(days), size)]
 
 
-def _stored_customers(lake: Lake, days: list[dt.date]) -> DataFrame:
-    c = lake.read("silver", "customers", S.SILVER_CUSTOMERS)
-    c = c.where(F.make_date("year", "month", "day").isin(days))
-    return c.withColumn(silver.RUN_DAY, F.make_date("year", "month", "day"))
+def _stored(lake: Lake, table: str, schema, days: list[dt.date]) -> DataFrame:
+    """A silver table's rows of the given run days, tagged with their day."""
+    run_day = F.make_date("year", "month", "day")
+    return lake.read("silver", table, schema).where(run_day.isin(days)).withColumn(silver.RUN_DAY, run_day)
 
 
 def stored_lines(lake: Lake, days: list[dt.date]) -> DataFrame:
@@ -57,6 +58,63 @@ def stored_lines(lake: Lake, days: list[dt.date]) -> DataFrame:
     return lake.read("silver", "order_lines", S.SILVER_ORDER_LINES).where(F.col("landed_on").isin(days))
 
 
+def _store(lake: Lake, df: DataFrame, layer: str, table: str, days: list[dt.date], mode: str) -> None:
+    if mode == "append":
+        lake.append(df, layer, table)
+    else:
+        lake.replace_days(df, layer, table, days)
+
+
+def store_lines(lake: Lake, orders: DataFrame, products: DataFrame, days: list[dt.date],
+                options: RefreshOptions = RefreshOptions(), mode: str = "replace") -> DataFrame:
+    """Build the order lines of the run days and store them; returns them as built.
+
+    A catalog of up to ``CATALOG_ROWS`` rows goes to every task, and lines stay where their
+    orders were spread by day. A larger one is joined by a shuffle, and the lines are
+    laid out by day after it. Either way a day gets few, full files.
+    """
+    small = products.count() <= CATALOG_ROWS
+    lines = silver.order_lines(orders, products, options.normalize_order_skus, spread_by_day=small)
+    if mode == "append":
+        lake.append(lines, "silver", "order_lines", LINE_PARTITIONS)
+    else:
+        lake.replace_days(lines, "silver", "order_lines", days, LINE_PARTITIONS, clear_empty=False, rebalance=not small)
+    return lines
+
+
+def build_days(lake: Lake, orders: DataFrame, cards: DataFrame, days: list[dt.date],
+               options: RefreshOptions = RefreshOptions(), mode: str = "replace") -> None:
+    """Build and store the six tables of ``days`` from orders and catalog cards that are
+    tagged with their run day.
+
+    ``mode="replace"`` gives the same tables however often a day is run. ``mode="append"``
+    adds the run's rows to those stored before; its gold rows count this run's orders only.
+    """
+    if mode not in ("replace", "append"):
+        raise ValueError(f"mode is 'replace' or 'append', not {mode!r}")
+    customers, products = silver.customers(orders), silver.products(cards, options.unicode_spaces, options.latest_only)
+    _store(lake, customers.drop(silver.RUN_DAY), "silver", "customers", days, mode)
+    _store(lake, products.drop(silver.RUN_DAY), "silver", "products", days, mode)
+    if mode == "replace":  # what is stored is what this run has built: read it instead of building it again
+        customers = _stored(lake, "customers", S.SILVER_CUSTOMERS, days)
+        products = _stored(lake, "products", S.SILVER_PRODUCTS, days)
+    lines = store_lines(lake, orders, products, days, options, mode)
+    if mode == "replace":
+        # On partition columns only, so the scan skips the partitions of other days.
+        lines = stored_lines(lake, days).where(F.make_date("year", "month", "day") == F.col("landed_on"))
+    else:
+        lines = silver.lines_dated_run_day(lines)
+    found = gold.figures(lines).persist()  # one row for each category, customer and hour of a day
+    try:
+        tables = gold.tables_from_figures(found, customers)
+        if options.distinct_orders:
+            tables["orders_by_hour"] = gold.orders_by_hour(lines, distinct_orders=True)
+        for name, rows in tables.items():
+            _store(lake, rows.drop("landed_on"), "gold", name, days, mode)
+    finally:
+        found.unpersist()
+
+
 def refresh_days(
     lake: Lake,
     feed: DataFrame,
@@ -64,30 +122,27 @@ def refresh_days(
     days: Iterable[dt.date],
     options: RefreshOptions = RefreshOptions(),
     chunk_days: int = 31,
+    late_days: int | None = None,
+    mode: str = "replace",
 ) -> list[dt.date]:
-    """Rebuild silver and gold for ``days``; returns the days processed."""
+    """Rebuild silver and gold for ``days``; returns the days processed.
+
+    A day's orders are those landed on it. With ``late_days`` they are those dated on it
+    that landed by so many days later, so that orders landed after midnight count on their
+    own day. Use one of the two for all runs over a lake.
+    """
     all_days = sorted(set(days))
     for chunk in _chunks(all_days, chunk_days):
-        orders = silver.landed_on_days(feed, chunk)
-        scraped = silver.landed_on_days(cards, chunk)
+        orders = silver.landed_on_days(feed, chunk) if late_days is None else silver.dated_on_days(feed, chunk, late_days)
+        build_days(lake, orders, silver.landed_on_days(cards, chunk), chunk, options, mode)
+    return all_days
 
-        cust = silver.customers(orders).drop(silver.RUN_DAY)
-        lake.replace_days(cust, "silver", "customers", chunk)
 
-        prods = silver.products(scraped, options.unicode_spaces, options.latest_only)
-        lake.replace_days(prods.drop(silver.RUN_DAY), "silver", "products", chunk)
-
-        lines = silver.order_lines(orders, prods, options.normalize_order_skus, spread_by_day=True)
-        lake.replace_days(lines, "silver", "order_lines", chunk, LINE_PARTITIONS, clear_empty=False, rebalance=False)
-
-        # On partition columns only, so the scan skips the partitions of other days.
-        day_lines = stored_lines(lake, chunk).where(F.make_date("year", "month", "day") == F.col("landed_on"))
-        lake.replace_days(gold.units_by_category(day_lines).drop("landed_on"), "gold", "units_by_category", chunk)
-        spend = gold.spending_by_city(day_lines, _stored_customers(lake, chunk))
-        lake.replace_days(spend.drop("landed_on"), "gold", "spending_by_city", chunk)
-        hours = gold.orders_by_hour(day_lines, options.distinct_orders)
-        lake.replace_days(hours.drop("landed_on"), "gold", "orders_by_hour", chunk)
-    return all_days
+def days_touched(landed: DataFrame, late_days: int | None = None) -> list[dt.date]:
+    """The run days that the given landed orders belong to (one small row for each)."""
+    if late_days is None:
+        return landing_days(landed)
+    return sorted(r.day for r in silver.dates_of_orders(landed, late_days).collect())
 
 
 def refresh_day(lake: Lake, feed: DataFrame, cards: DataFrame, run_date: dt.date,
@@ -97,6 +152,14 @@ def refresh_day(lake: Lake, feed: DataFrame, cards: DataFrame, run_date: dt.date
 
 
 def refresh_all(lake: Lake, feed: DataFrame, cards: DataFrame, options: RefreshOptions = RefreshOptions(),
-                chunk_days: int = 31) -> list[dt.date]:
-    """Rebuild every landing day of the feed, in date order."""
-    return refresh_days(lake, feed, cards, landing_days(feed), options, chunk_days)
+                chunk_days: int = 31, late_days: int | None = None, mode: str = "replace") -> list[dt.date]:
+    """Rebuild every run day of the feed, in date order."""
+    return refresh_days(lake, feed, cards, days_touched(feed, late_days), options, chunk_days, late_days, mode)
+
+
+def refresh_with_snapshot(lake: Lake, feed: DataFrame, snapshot: DataFrame, chunk_days: int = 31) -> list[dt.date]:
+    """Rebuild every landing day of the feed with one catalog that serves all days."""
+    all_days = landing_days(feed)
+    for chunk in _chunks(all_days, chunk_days):
+        build_days(lake, silver.landed_on_days(feed, chunk), silver.on_every_day(snapshot, chunk), chunk)
+    return all_days

@@ -62,3 +62,19 @@ def daily_report(lake: Lake, day: dt.date) -> DataFrame:
     spending = lake.read_day("gold", "spending_by_city", day, S.GOLD_SPENDING_BY_CITY)
     hours = lake.read_day("gold", "orders_by_hour", day, S.GOLD_ORDERS_BY_HOUR)
     return report_frames(units, spending, hours)
+
+
+def stored_gold(lake: Lake) -> DataFrame:
+    """All stored gold rows as one long table: the day, the ``section`` (the gold table),
+    its label as text and its value."""
+    parts = [
+        ("units_by_category", S.GOLD_UNITS_BY_CATEGORY, "product_category", "products_count"),
+        ("spending_by_city", S.GOLD_SPENDING_BY_CITY, "city", "spending_by_city"),
+        ("orders_by_hour", S.GOLD_ORDERS_BY_HOUR, "order_hour", "orders_count"),
+    ]
+    rows = []
+    for table, schema, label, value in parts:
+        stored = lake.read("gold", table, schema) if lake.exists("gold", table) else lake.spark.createDataFrame([], schema)
+        rows.append(stored.select("year", "month", "day", F.lit(table).alias("section"), F.col(label).cast("string").alias("label"),
+                                  F.col(value).cast("double").alias("value")))
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souklake.functions.columns import (
@@ -40,6 +40,33 @@ def landed_on_days(df: DataFrame, days: Iterable[dt.date]) -> DataFrame:
     return tagged.where(F.col(RUN_DAY).isin(days))
 
 
+def _placed_on() -> Column:
+    return F.to_date(parse_order_time("order_date"))
+
+
+def _in_time(late_days: int) -> Column:
+    """Landed on the order's own date or up to ``late_days`` after it."""
+    return F.date_diff(F.to_date("landed_at"), _placed_on()).between(0, late_days)
+
+
+def dated_on_days(feed: DataFrame, days: Iterable[dt.date], late_days: int) -> DataFrame:
+    """Orders dated on the given days and landed by ``late_days`` after their date, tagged
+    with their date as ``run_day``. The scan reads only the landings that can hold them."""
+    days = sorted(set(days))
+    landed = on_days("landed_at", days[0], days[-1] + dt.timedelta(days=late_days))
+    return feed.where(landed & _in_time(late_days) & _placed_on().isin(days)).withColumn(RUN_DAY, _placed_on())
+
+
+def dates_of_orders(feed: DataFrame, late_days: int) -> DataFrame:
+    """The distinct order dates (``day``) that the landings of ``feed`` touch."""
+    return feed.where(_in_time(late_days)).select(_placed_on().alias("day")).distinct()
+
+
+def on_every_day(cards: DataFrame, days: Iterable[dt.date]) -> DataFrame:
+    """One catalog for all of the given days: its cards tagged with each of them."""
+    return cards.withColumn(RUN_DAY, F.explode(F.array(*[F.lit(d) for d in sorted(set(days))])))
+
+
 def _run_day_parts() -> list:
     return [c.alias(n) for n, c in date_parts(RUN_DAY).items()]
 
@@ -98,9 +125,10 @@ def order_lines(orders: DataFrame, products_df: DataFrame, normalize_order_skus:
     as is unless ``normalize_order_skus``. year/month/day come from the order
     time; ``landed_on`` is the run day.
 
-    ``spread_by_day`` is for lines that will be stored: the compact order rows are
-    rebalanced by landing day before they fan out, so adaptive execution splits a
-    large day and each write task holds one day's lines (few partitions, full files).
+    ``spread_by_day`` is for lines that will be stored and a catalog small enough to be
+    sent to every task: the compact order rows are rebalanced by run day before they fan
+    out, so adaptive execution splits a large day and each write task holds one day's
+    lines (few partitions, full files). The join then keeps that layout.
     """
     o = orders.select(RUN_DAY, "order_id", "customer_id", parse_order_time("order_date").alias("order_date"), "products")
     items = explode_basket(o.hint("rebalance", RUN_DAY) if spread_by_day else o)
@@ -113,6 +141,7 @@ def order_lines(orders: DataFrame, products_df: DataFrame, normalize_order_skus:
         "product_category",
         "product_subcategory",
     )
+    p = F.broadcast(p) if spread_by_day else p
     joined = items.join(p, (items[RUN_DAY] == p["_pday"]) & (items["_key"] == p["_psku"]), "left")
     return joined.select(
         "order_id",

@@ -20,7 +20,7 @@ from souklake.functions.columns import hour_start, money_out, normalize_sku, ntz
 from souklake.jobs.catalog_history import latest_catalog_frame, price_history_frame
 from souklake.operators.frames import first_delivery
 from souklake.operators.history import asof_join
-from souklake.plans.refresh import refresh_days
+from souklake.plans.refresh import days_touched, refresh_days
 from souklake.session import new_work_dir
 from souklake.sources import schemas as S
 from souklake.sources import tables
@@ -53,17 +53,19 @@ def stream_bronze_orders(spark: SparkSession, tables_dir: str, work_root: str |
 
 
 # ---- day refresh per batch -------------------------------------------------------------
-def start_refresh_days(feed_stream: DataFrame, lake: Lake, feed: DataFrame, cards: DataFrame, checkpoint: str) -> None:
-    """For every batch, rebuild silver and gold for each landing date it holds.
+def start_refresh_days(feed_stream: DataFrame, lake: Lake, feed: DataFrame, cards: DataFrame, checkpoint: str,
+                       late_days: int | None = None) -> None:
+    """For every batch, rebuild silver and gold for each landing date it holds or, with
+    ``late_days``, for each order date that its orders touch.
 
     Whole days are recomputed from ``feed`` and ``cards``; no running totals are
     kept, so replays and any split of the input give the batch refresh result.
     """
 
     def refresh(batch: DataFrame, epoch: int) -> None:
-        days = [r[0] for r in batch.select(F.to_date("landed_at")).distinct().collect() if r[0] is not None]
+        days = days_touched(batch, late_days)
         if days:
-            refresh_days(lake, feed, cards, days)
+            refresh_days(lake, feed, cards, days, late_days=late_days)
 
     run_available(feed_stream.writeStream.foreachBatch(refresh), checkpoint)
 
