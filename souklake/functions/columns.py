@@ -90,6 +90,12 @@ def hour_start(ts: Column | str) -> Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
+def landing_time(day: Column | str, hour: Column | str) -> Column:
+    """The start of a landing hour, from its date and hour of day."""
+    day = _col(day)
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), _col(hour), F.lit(0), F.lit(0))
+
+
 def ntz_lit(value: dt.datetime | str) -> Column:
     """A TIMESTAMP_NTZ literal, built from text so no time zone is involved."""
     text = value if isinstance(value, str) else value.isoformat(sep=" ")

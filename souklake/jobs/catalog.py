@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souklake.functions.columns import ntz_lit
+from souklake.functions.columns import money_out, ntz_lit
+from souklake.jobs.catalog_history import latest_catalog_frame
 from souklake.plans import catalog
 from souklake.session import new_work_dir
 from souklake.sources import bronze, tables
@@ -76,5 +77,13 @@ def bronze_catalog_from_pages(spark: SparkSession, tables_dir: str, work_root: s
     else:
         snapshot = snapshot.withColumn("landed_at", ntz_lit(landed_at))
     zone = bronze.BronzeZone(spark, work.root + "/bronze")
-    zone.land(snapshot, "catalog", S.CARD_FIELDS)
+    zone.land(snapshot, "catalog", S.CARD_FIELDS, max_records=None)
     return zone.read("catalog", S.CATALOG_RECORD).select(*S.CARD_FIELDS)
+
+
+def catalog_current_from_pages(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> DataFrame:
+    """Current product dimension from the stored pages: one row per normalised SKU. Of several
+    cards the smallest by name, price text, category and subcategory counts."""
+    snapshot = bronze_catalog_from_pages(spark, tables_dir, work_root)
+    current = latest_catalog_frame(snapshot.withColumn("landed_at", F.lit(None).cast("timestamp_ntz")))
+    return current.withColumn("product_price", money_out("product_price")).drop("first_seen", "last_seen")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from souklake.functions.columns import as_date, money_out, on_days, parse_order_time
+from souklake.functions.columns import as_date, money_out, normalize_sku, on_days, parse_order_time
 from souklake.plans import gold, report, silver
 from souklake.plans.refresh import RefreshOptions, landing_days, refresh_all, refresh_day, refresh_days, store_lines
 from souklake.session import new_work_dir
@@ -211,6 +211,31 @@ def units_total_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def units_bronze_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account for every basket item landed on a day: undated, dated another day, unknown to
+    the day's catalog, or matched, beside the units that the day's gold figures report."""
+    feed = tables.order_feed(spark, tables_dir).withColumns(
+        {"landed_on": F.to_date("landed_at"), "dated": F.to_date(parse_order_time("order_date"))})
+    on_day = F.col("dated") == F.col("landed_on")
+    # Equal items are counted before the join, so a best-seller is one row for each day.
+    items = feed.select("landed_on", "dated", F.explode("products").alias("sku")).groupBy(
+        "landed_on", F.when(F.col("dated").isNull(), "undated").when(on_day, "on_day").otherwise("other_day").alias("kind"),
+        F.when(on_day, F.col("sku")).alias("sku")).agg(F.count(F.lit(1)).alias("n"))
+    cards = tables.catalog_cards(spark, tables_dir)
+    known = cards.select(F.to_date("landed_at").alias("landed_on"), normalize_sku("product_sku").alias("sku"), F.lit(True).alias("known")).distinct()
+    total = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
+    kind, matched = F.col("kind"), F.coalesce("known", F.lit(False))
+    account = items.join(known, ["landed_on", "sku"], "left").groupBy("landed_on").agg(
+        F.sum("n").alias("items"),
+        total(kind == "undated").alias("undated_items"),
+        total(kind == "other_day").alias("other_day_items"),
+        total((kind == "on_day") & ~matched).alias("unmatched_items"),
+        total((kind == "on_day") & matched).alias("matched_items"),
+    )
+    gold_units = units_total_by_day(spark, tables_dir).select(F.col("day").alias("landed_on"), F.col("units_total").alias("gold_units"))
+    return gold_units.join(account, "landed_on", "left").na.fill(0).select("landed_on", *account.columns[1:], "gold_units")
+
+
 def daily_report(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, lake_root: str | None = None) -> DataFrame:
     """Refresh ``day`` and return its report read from the stored gold tables."""
     d = as_date(day)

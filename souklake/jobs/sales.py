@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from souklake.functions.columns import hour_start, money_out, normalize_sku, parse_order_time, trim_lower
-from souklake.jobs.catalog_history import latest_catalog_frame, price_history_frame
+from souklake.jobs.catalog_history import latest_catalog_frame, price_change_events, price_history_frame
 from souklake.operators.frames import clean_orders, dedupe_orders, first_delivery, item_set
-from souklake.operators.history import asof_join
+from souklake.operators.history import asof_join, counted_before
 from souklake.session import new_work_dir
 from souklake.sources import tables
 from souklake.sources.lake import Lake
@@ -289,3 +289,21 @@ def stratified_order_sample(spark: SparkSession, tables_dir: str, fraction: floa
     )
     cols = ["order_id", "customer_id", "order_date", "products", "stratum"]
     return inside.select(*cols).unionByName(edge.select(*cols))
+
+
+# ---- price changes and sales ---------------------------------------------------------
+def price_change_effect(spark: SparkSession, tables_dir: str, hours: int = 24) -> DataFrame:
+    """Units of a product ordered in the ``hours`` before and after each of its price changes.
+
+    Each change asks for the product's units up to three moments; differences of these
+    running totals are its figures, however many changes share a span.
+    """
+    changes = price_change_events(spark, tables_dir).drop("pct_change")
+    moments = F.array(*[F.struct(F.lit(k).alias("k"), F.timestamp_add("HOUR", F.lit(k * hours), F.col("changed_at")).alias("ts")) for k in (-1, 0, 1)])
+    points = changes.select("*", F.inline(moments))
+    units = _clean(spark, tables_dir).select(F.col("order_time").alias("ts"), F.explode("products").alias("_raw")).select(
+        normalize_sku("_raw").alias("product_sku"), "ts", F.lit(1).cast("long").alias("n"))
+    changed = changes.select("product_sku").distinct()
+    found = counted_before(points, units.join(changed, "product_sku", "left_semi"), "product_sku", "ts", "n")
+    upto = {k: F.max(F.when(F.col("k") == k, F.col("before"))) for k in (-1, 0, 1)}
+    return found.groupBy(*changes.columns).agg((upto[0] - upto[-1]).alias("units_before"), (upto[1] - upto[0]).alias("units_after"))

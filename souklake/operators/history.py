@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from souklake.functions.columns import hour_start
+
 
 def _bucket(ts: str) -> Column:
     """Time bucket of an event: its hour."""
@@ -109,6 +111,23 @@ def asof_join(events: DataFrame, versions: DataFrame, key: str, ts: str, value_c
     return events.join(v, cond, "left").drop("_vkey", "valid_from", "valid_to")
 
 
+def counted_before(points: DataFrame, events: DataFrame, key: str, ts: str, n: str) -> DataFrame:
+    """Add ``before`` to every point: the sum of ``n`` over its key's events earlier than ``ts``.
+
+    Points are placed among the events and read running totals there, so the cost does
+    not depend on how many events lie before a point, or on how many points share them.
+    Totals run inside (key, hour) buckets and over one row for each bucket.
+    """
+    other = [c for c in points.columns if c not in (key, ts)]
+    at_once = events.groupBy(key, ts).agg(F.sum(n).alias("_n"))
+    rows = points.withColumn("_n", F.lit(None).cast("long")).unionByName(at_once, allowMissingColumns=True).withColumn("_bucket", hour_start(ts))
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy(ts, F.col("_n").isNotNull())  # points come before events of their time
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(key, "_bucket").agg(F.sum("_n").alias("_total")).select(key, "_bucket", F.sum("_total").over(earlier).alias("_earlier"))
+    found = rows.withColumn("_here", F.sum("_n").over(in_bucket)).where(F.col("_n").isNull()).join(totals, [key, "_bucket"])
+    return found.select(key, ts, *other, (F.coalesce("_here", F.lit(0)) + F.coalesce("_earlier", F.lit(0))).alias("before"))
+
+
 def latest_value(value: Column | str, *order: Column) -> Column:
     """Aggregate: the value of the row that is greatest under ``order``."""
     v = F.col(value) if isinstance(value, str) else value

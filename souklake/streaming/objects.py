@@ -30,7 +30,7 @@ ORDER_COLUMNS = [f.name for f in S.ORDER_RECORD.fields]
 
 def start_order_files(objects_stream: DataFrame, out: str, quarantine: str, checkpoint: str) -> None:
     checked = bronze.objects_checked(objects_stream)
-    recs = bronze.objects_records(checked.where(F.col("valid")), S.ORDER_RECORD, failfast=True).select(
+    recs = bronze.objects_records(checked.where(F.col("valid")), S.ORDER_RECORD).select(
         *ORDER_COLUMNS, "object_key", F.make_date("year", "month", "day").alias("landed_on"), "hour"
     )
     run_available(recs.writeStream.format("parquet").option("path", out), f"{checkpoint}/records")

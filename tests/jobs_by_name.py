@@ -13,9 +13,11 @@ MODULES = [
     "souklake.jobs.customers",
     "souklake.jobs.baskets",
     "souklake.jobs.models",
+    "souklake.jobs.raw_sources",
     "souklake.streaming.orders",
     "souklake.streaming.catalog",
     "souklake.streaming.objects",
+    "souklake.streaming.landing",
 ]
 
 
