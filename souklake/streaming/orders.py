@@ -25,7 +25,7 @@ from souklake.session import new_work_dir
 from souklake.sources import schemas as S
 from souklake.sources import tables
 from souklake.sources.lake import Lake
-from souklake.streaming.core import EpochStore, run_available, table_stream, watermark_split
+from souklake.streaming.core import EpochStore, hour_maxima, run_available, table_stream, watermark_split
 
 DEDUPED = T.StructType([*S.ORDER_RECORD.fields, T.StructField("first_landed_at", T.TimestampNTZType())])
 # Emitted orders are stored with their landing date as a partition column.
@@ -127,28 +127,17 @@ def stream_dedupe_orders(spark: SparkSession, tables_dir: str, work_root: str |
 COUNTED = T.StructType(
     [T.StructField("window_start", T.TimestampNTZType()), T.StructField("order_id", T.StringType()), T.StructField("units", T.LongType())]
 )
-STATE = T.StructType([T.StructField("max_event_time", T.TimestampNTZType())])
+STATE = T.StructType([T.StructField("landing_hour", T.TimestampNTZType()), T.StructField("max_event_time", T.TimestampNTZType())])
 LATE = T.StructType([T.StructField("late_rows", T.LongType())])
 
 
-def _seen_max(store: EpochStore, epoch: int):
-    return store.read("state", STATE, before=epoch).agg(F.max("max_event_time")).first()[0]
-
-
-def _save_state(store: EpochStore, events: DataFrame, seen, epoch: int) -> None:
-    batch_max = events.agg(F.max("t")).first()[0]
-    new = max([v for v in (seen, batch_max) if v is not None], default=None)
-    store.write(store.spark.createDataFrame([(new,)], STATE), "state", epoch)
-
-
 def start_orders_per_hour(feed_stream: DataFrame, store: EpochStore, checkpoint: str, delay_hours: int = 2) -> None:
     """Count records, orders and units per one-hour event-time window; rows below the
     watermark (largest event time seen minus ``delay_hours``) are dropped and counted."""
 
     def step(batch: DataFrame, epoch: int) -> None:
         events = batch.withColumn("t", parse_order_time("order_date")).where(F.col("t").isNotNull())
-        seen = _seen_max(store, epoch)
-        kept, late = watermark_split(events, seen, delay_hours)
+        kept, late = watermark_split(events, store.read("state", STATE, before=epoch), delay_hours)
         counted = kept.select(
             hour_start("t").alias("window_start"),
             "order_id",
@@ -156,7 +145,7 @@ def start_orders_per_hour(feed_stream: DataFrame, store: EpochStore, checkpoint:
         )
         store.write(counted, "counted", epoch)
         store.write(late.agg(F.count(F.lit(1)).alias("late_rows")), "late", epoch)
-        _save_state(store, events, seen, epoch)
+        store.write(hour_maxima(events), "state", epoch)
 
     run_available(feed_stream.writeStream.foreachBatch(step), checkpoint)
 
@@ -234,8 +223,7 @@ def start_units_by_category_daily(feed_stream: DataFrame, cards: DataFrame, stor
         events = orders.withColumns({"t": parse_order_time("order_date"), "landed_at": F.col("first_landed_at")}).where(
             F.col("t").isNotNull()
         )
-        seen = _seen_max(store, epoch)
-        kept, late = watermark_split(events, seen, delay_hours)
+        kept, late = watermark_split(events, store.read("state", STATE, before=epoch), delay_hours)
         items = kept.select(F.to_date("t").alias("order_day"), F.explode("products").alias("_raw")).withColumn(
             "_sku", normalize_sku("_raw")
         )
@@ -246,7 +234,7 @@ def start_units_by_category_daily(feed_stream: DataFrame, cards: DataFrame, stor
         )
         store.write(units, "day_units", epoch)
         store.write(late.agg(F.count(F.lit(1)).alias("late_rows")), "late", epoch)
-        _save_state(store, events, seen, epoch)
+        store.write(hour_maxima(events), "state", epoch)
 
     run_available(feed_stream.writeStream.foreachBatch(step), checkpoint)
 
