@@ -57,18 +57,18 @@ def latest_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def price_history_frame(cards: DataFrame) -> DataFrame:
+def scrape_prices(cards: DataFrame) -> DataFrame:
+    """Each SKU's price in each scrape: the smallest parsed price; scrapes without one are left out."""
+    prices = priced_cards(cards).groupBy("sku", "landed_at").agg(F.min("price").alias("price"))
+    return prices.where(F.col("price").isNotNull())
+
+
+def price_versions(prices: DataFrame) -> DataFrame:
     """Price versions per SKU (exact decimal price): a new version whenever the
-    scrape price (smallest parsed price of the scrape) changes."""
-    per_scrape = (
-        priced_cards(cards)
-        .groupBy("sku", "landed_at")
-        .agg(F.min("price").alias("price"))
-        .where(F.col("price").isNotNull())
-    )
+    scrape price changes."""
     # Scrapes per SKU are few (a handful a day), so one window per SKU is bounded.
     w = Window.partitionBy("sku").orderBy("landed_at")
-    changes = per_scrape.withColumn("_prev", F.lag("price").over(w)).where(
+    changes = prices.withColumn("_prev", F.lag("price").over(w)).where(
         F.col("_prev").isNull() | (F.col("_prev") != F.col("price"))
     )
     return intervals(changes, "sku", "landed_at", "price").select(
@@ -76,13 +76,20 @@ def price_history_frame(cards: DataFrame) -> DataFrame:
     )
 
 
+def price_history_frame(cards: DataFrame) -> DataFrame:
+    """Price versions per SKU of all given cards."""
+    return price_versions(scrape_prices(cards))
+
+
 def catalog_price_history(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Price validity intervals per SKU, merged into a history table in which
-    each SKU's stored intervals are replaced together; rerunning adds nothing."""
+    """Price validity intervals per SKU, from the scrapes given and those of earlier runs.
+
+    The lake keeps the prices of each landing day, and a day that is run again replaces
+    its own. So days may come one by one, in any order, or all at once.
+    """
     lake = Lake(spark, lake_root or new_work_dir(spark, "catalog_price_history"))
-    hist = price_history_frame(tables.catalog_cards(spark, tables_dir))
-    stored = lake.merge(hist, "silver", "price_history", ["product_sku"])
-    return stored.withColumn("product_price", money_out("product_price"))
+    history = price_versions(lake.with_earlier_days(scrape_prices(tables.catalog_cards(spark, tables_dir)), "silver", "scrape_prices"))
+    return lake.replace_table(history, "silver", "price_history").withColumn("product_price", money_out("product_price"))
 
 
 def price_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from souklake.functions.columns import money_out, ntz_lit, parse_order_time, trim_lower
 from souklake.jobs.sales import order_totals_asof
-from souklake.operators.frames import clean_orders, first_delivery
+from souklake.operators.frames import clean_orders, first_delivery, first_per_key
 from souklake.operators.graph import connected_components
 from souklake.operators.history import change_points, gap_stats, intervals
 from souklake.operators.ranking import global_index, ntile_of_index
 from souklake.plans import silver
-from souklake.plans.refresh import landing_days
 from souklake.session import new_work_dir
 from souklake.sources import tables
 from souklake.sources.lake import Lake
@@ -35,22 +34,23 @@ def _clean(spark, tables_dir):
 
 
 # ---- history and drift -----------------------------------------------------------
-def customer_city_history_frame(feed: DataFrame) -> DataFrame:
-    """City validity intervals from order records (city trimmed and lower-cased)."""
-    ev = feed.select(
-        "customer_id", parse_order_time("order_date").alias("t"), "order_id", trim_lower("city").alias("city")
+def ordered_cities(feed: DataFrame) -> DataFrame:
+    """The city on each order record (trimmed and lower-cased) with its order time."""
+    return feed.select(
+        "customer_id", parse_order_time("order_date").alias("t"), "order_id", trim_lower("city").alias("city"), "landed_at"
     ).where(F.col("customer_id").isNotNull() & F.col("t").isNotNull() & F.col("city").isNotNull())
-    changes = change_points(ev, "customer_id", "t", "order_id", "city")
-    return intervals(changes, "customer_id", "t", "city", "order_id")
 
 
 def customer_city_history(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
-    """City validity intervals per customer, merged into a history table in
-    which each customer's stored intervals are replaced together, so a late order leaves
-    one current row; rerunning on the same input changes nothing."""
+    """City validity intervals per customer, from the orders given and those of earlier runs.
+
+    The lake keeps the cities of each landing day, and a day that is run again replaces its
+    own. So an order that lands late takes its place among those landed before it.
+    """
     lake = Lake(spark, lake_root or new_work_dir(spark, "customer_city_history"))
-    hist = customer_city_history_frame(tables.order_feed(spark, tables_dir))
-    return lake.merge(hist, "silver", "customer_city_history", ["customer_id"])
+    cities = lake.with_earlier_days(ordered_cities(tables.order_feed(spark, tables_dir)), "silver", "ordered_cities")
+    changes = change_points(cities, "customer_id", "t", "order_id", "city")
+    return lake.replace_table(intervals(changes, "customer_id", "t", "city", "order_id"), "silver", "customer_city_history")
 
 
 def customer_attribute_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,35 +228,33 @@ def customer_order_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---- customer dimension ------------------------------------------------------------
-def upsert_customers(dim: DataFrame, day_customers: DataFrame, day: dt.date) -> DataFrame:
-    """Merge one day's customers into the dimension: known ids are overwritten,
-    unknown ids inserted, NULL ids skipped; merged rows get source 'orders' and
-    updated_on = day. Merging the same day again gives the same table."""
-    new = day_customers.where(F.col("customer_id").isNotNull()).select(
-        *CUSTOMER_FIELDS, F.lit("orders").alias("source"), F.lit(day).alias("updated_on")
-    )
-    return dim.join(new.select("customer_id"), "customer_id", "left_anti").unionByName(new)
+def day_rows(customers: DataFrame) -> DataFrame:
+    """Customers of landing days as rows of the dimension; NULL ids are skipped."""
+    return customers.where(F.col("customer_id").isNotNull()).select(
+        *CUSTOMER_FIELDS, F.lit("orders").alias("source"), F.col(silver.RUN_DAY).alias("updated_on"))
 
 
 def seed_dimension(seed: DataFrame) -> DataFrame:
     return seed.select(*CUSTOMER_FIELDS, F.lit("seed").alias("source"), F.lit(None).cast("date").alias("updated_on"))
 
 
-def merge_customer_dimension(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
-    """The customer dimension after merging the seed and every landing day's customers.
+def upserted_customers(stored: DataFrame | None, seed: DataFrame, customers: DataFrame) -> DataFrame:
+    """The dimension after merging the days' customers one after another.
 
-    Merging the days one after another equals taking, per customer, the row of
-    the latest day that saw it (else its seed row); this computes that in one
-    plan over all days and stores it with a keyed merge.
+    A customer has the row of the latest day that saw it, whatever the order in which days
+    are merged; a day merged again replaces its own rows. Seed rows only add unknown ids.
     """
-    feed = tables.order_feed(spark, tables_dir)
-    days = landing_days(feed)
-    day_cust = silver.customers(silver.landed_on_days(feed, days)).where(F.col("customer_id").isNotNull())
-    latest = day_cust.groupBy("customer_id").agg(
-        F.max_by(F.struct(*CUSTOMER_FIELDS[1:]), F.col(silver.RUN_DAY)).alias("_r"), F.max(silver.RUN_DAY).alias("updated_on")
-    )
-    from_orders = latest.select("customer_id", "_r.*", F.lit("orders").alias("source"), "updated_on")
-    dim = seed_dimension(tables.shoppers(spark, tables_dir))
-    merged = dim.join(from_orders.select("customer_id"), "customer_id", "left_anti").unionByName(from_orders)
+    rows = seed_dimension(seed).withColumn("_rank", F.lit(0)).unionByName(day_rows(customers).withColumn("_rank", F.lit(2)))
+    if stored is not None:
+        rows = rows.unionByName(stored.withColumn("_rank", F.lit(1)))
+    return first_per_key(rows, ["customer_id"], [F.col("updated_on").desc_nulls_last(), F.col("_rank").desc()]).drop("_rank")
+
+
+def merge_customer_dimension(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """The customer dimension after merging the seed and every landing day's customers into
+    what earlier runs have stored."""
     lake = Lake(spark, lake_root or new_work_dir(spark, "merge_customer_dimension"))
-    return lake.merge(merged, "silver", "customer_dimension", ["customer_id"])
+    feed, seed = tables.order_feed(spark, tables_dir), tables.shoppers(spark, tables_dir)
+    customers = silver.customers(feed.withColumn(silver.RUN_DAY, F.to_date("landed_at")))
+    stored = lake.current("silver", "customer_dimension", seed_dimension(seed).schema)
+    return lake.replace_table(upserted_customers(stored, seed, customers), "silver", "customer_dimension")

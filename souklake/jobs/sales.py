@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from souklake.functions.columns import hour_start, money_out, normalize_sku, parse_order_time, trim_lower
 from souklake.jobs.catalog_history import latest_catalog_frame, price_change_events, price_history_frame
-from souklake.operators.frames import clean_orders, dedupe_orders, first_delivery, item_set
+from souklake.operators.frames import clean_orders, first_delivery, item_set
 from souklake.operators.history import asof_join, counted_before
 from souklake.session import new_work_dir
 from souklake.sources import tables
@@ -54,12 +54,31 @@ def order_totals_asof(orders: DataFrame, cards: DataFrame) -> DataFrame:
 
 
 # ---- deliveries and late data -------------------------------------------------------
+def merged_deliveries(stored: DataFrame | None, feed: DataFrame) -> DataFrame:
+    """One record per order, the earliest landed, with the number of its deliveries in each
+    landing (``landings``). Landings given again count as given last."""
+    per_landing = feed.groupBy("order_id", "landed_at").agg(F.count(F.lit(1)).alias("n"))
+    landings = per_landing.groupBy("order_id").agg(F.map_from_entries(F.collect_list(F.struct("landed_at", "n"))).alias("landings"))
+    new = first_delivery(feed).join(landings, "order_id").select("order_id", F.struct("first_landed_at", *ORDER_FIELDS[1:]).alias("record"), "landings")
+    if stored is not None:
+        old = stored.select(F.col("order_id").alias("_id"), F.struct("first_landed_at", *ORDER_FIELDS[1:]).alias("_record"), F.col("landings").alias("_landings"))
+        kept = F.map_filter("_landings", lambda at, n: ~F.coalesce(F.map_contains_key("landings", at), F.lit(False)))
+        both = F.coalesce(F.map_concat(kept, "landings"), "landings", "_landings")
+        old_first = F.col("record").isNull() | (F.col("_record.first_landed_at") < F.col("record.first_landed_at"))
+        new = new.join(old, F.col("order_id") == F.col("_id"), "full").select(
+            F.coalesce("order_id", "_id").alias("order_id"), F.when(old_first, F.col("_record")).otherwise(F.col("record")).alias("record"), both.alias("landings"))
+    return new.select("order_id", *[F.col(f"record.{c}") for c in ORDER_FIELDS[1:]], "record.first_landed_at", "landings")
+
+
 def dedupe_order_feed(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
-    """One record per order_id (earliest landing) with its delivery count, merged
-    into the deduplicated orders table (reruns with more input do not duplicate)."""
+    """One record per order_id (earliest landing) with its delivery count, merged with the
+    deduplicated orders of earlier runs. A run brings whole landings; giving one again
+    changes nothing."""
     lake = Lake(spark, lake_root or new_work_dir(spark, "dedupe_order_feed"))
-    d = dedupe_orders(tables.order_feed(spark, tables_dir)).select(*ORDER_FIELDS, "first_landed_at", "deliveries")
-    return lake.merge(d, "silver", "orders_deduplicated", ["order_id"])
+    merged = merged_deliveries(lake.current("silver", "orders_deduplicated"), tables.order_feed(spark, tables_dir))
+    stored = lake.replace_table(merged, "silver", "orders_deduplicated")
+    deliveries = F.aggregate(F.map_values("landings"), F.lit(0).cast("long"), lambda a, n: a + n)
+    return stored.select(*ORDER_FIELDS, "first_landed_at", deliveries.alias("deliveries"))
 
 
 def repeated_order_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,19 +31,6 @@ def explode_basket(df: DataFrame, basket: str = "products", as_col: str = "produ
     return df.select(*cols, F.explode(basket).alias(as_col))
 
 
-def dedupe_orders(feed: DataFrame) -> DataFrame:
-    """One record per order_id: the earliest landed one, with the delivery count.
-
-    Rows equal in (order_id, landed_at) are identical, so the earliest landing
-    picks a whole record. Both halves are skew-safe: the earliest record comes
-    from a partial group limit before the shuffle and the count from a map-side
-    combined aggregation, so even an order copied a huge number of times sends
-    one row per map task.
-    """
-    counts = feed.groupBy("order_id").agg(F.count(F.lit(1)).alias("deliveries"))
-    return first_delivery(feed).join(counts, "order_id")
-
-
 def first_delivery(feed: DataFrame) -> DataFrame:
     """One record per order_id, the earliest landed, without the delivery count."""
     return first_per_key(feed, ["order_id"], [F.col("landed_at").asc()]).withColumnRenamed(

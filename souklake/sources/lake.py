@@ -15,6 +15,7 @@ is the default.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -22,8 +23,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from souklake.session import ensure_checkpoint_dir
-
 DAY_COLS = ("year", "month", "day")
 
 
@@ -150,24 +149,50 @@ class Lake:
         for day in sorted(set(run_days) - written):
             self._empty_partition(layer, table, day, T.StructType(data_fields), partition_cols)
 
+    def _versions(self, layer: str, table: str) -> tuple[int, int]:
+        """Numbers of a keyed table's latest complete version and of the latest one begun; 0 if none."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
+        store = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [f.getPath().getName() for f in store.listStatus(folder)] if store.exists(folder) else []
+        begun = sorted(int(n[1:]) for n in names if re.fullmatch(r"v\d+", n))
+        complete = [n for n in begun if path_exists(self.spark, f"{self.path(layer, table)}/v{n}/_SUCCESS")]
+        return max(complete, default=0), max(begun, default=0)
+
+    def current(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame | None:
+        """The latest complete version of a table written by ``replace_table``, if there is one."""
+        version, _ = self._versions(layer, table)
+        return self.read(layer, f"{table}/v{version}", schema) if version else None
+
+    def replace_table(self, df: DataFrame, layer: str, table: str) -> DataFrame:
+        """Replace a whole table and return it as stored.
+
+        The rows go to a new version beside the current one. Readers switch to it when the
+        marker of its complete write appears, so a write that fails loses nothing, and ``df``
+        may read the version that it replaces. Old versions stay for their readers; delete
+        them when none is left.
+        """
+        version, begun = self._versions(layer, table)
+        if version:
+            self.check_schema(df, layer, f"{table}/v{version}")
+        # The marker is the switch, whatever the session's settings say about it.
+        df.write.format(self.fmt).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(f"{self.path(layer, table)}/v{begun + 1}")
+        return self.read(layer, f"{table}/v{begun + 1}", df.schema)
+
+    def with_earlier_days(self, df: DataFrame, layer: str, table: str, landed: str = "landed_at") -> DataFrame:
+        """Store rows by their landing day, in place of what earlier runs stored for those
+        days, and return the rows of all days. A run brings whole landing days."""
+        parts = {"year": F.year(landed), "month": F.month(landed), "day": F.dayofmonth(landed)}
+        self.replace_days(df.withColumns(parts), layer, table, [], clear_empty=False)
+        return self.read(layer, table, T.StructType([*df.schema.fields, *[T.StructField(c, T.IntegerType()) for c in DAY_COLS]])).drop(*DAY_COLS)
+
     def merge(self, df: DataFrame, layer: str, table: str, keys: Sequence[str]) -> DataFrame:
         """Upsert ``df`` into a table keyed by ``keys``: its rows replace stored
         rows with the same key and new keys are inserted. Merging the same rows
-        again changes nothing.
-
-        The merged result is checkpointed to the shared folder before it
-        replaces the table, so the write does not read the files it overwrites.
-        """
-        path = self.path(layer, table)
-        if self.exists(layer, table):
-            self.check_schema(df, layer, table)
-            old = self.read(layer, table, df.schema)
-            merged = old.join(df.select(*keys).distinct(), list(keys), "left_anti").unionByName(df)
-        else:
-            merged = df
-        ensure_checkpoint_dir(self.spark)
-        merged.checkpoint(eager=True).write.format(self.fmt).mode("overwrite").save(path)
-        return self.read(layer, table, df.schema)
+        again changes nothing."""
+        old = self.current(layer, table, df.schema)
+        if old is not None:
+            df = old.join(df.select(*keys).distinct(), list(keys), "left_anti").select(*df.columns).unionByName(df)
+        return self.replace_table(df, layer, table)
 
     def _replace_days_delta(self, df: DataFrame, layer: str, table: str, run_days, partition_cols) -> None:
         """Delta tables: one atomic overwrite of the run days' partitions

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from souklake.functions.columns import money_out
-from souklake.jobs.catalog_history import latest_catalog_frame
+from souklake.jobs.catalog_history import card_order, priced_cards
+from souklake.operators.frames import first_per_key
 from souklake.plans import silver
-from souklake.session import ensure_checkpoint_dir, new_work_dir
+from souklake.session import new_work_dir
 from souklake.sources import schemas as S
 from souklake.sources.lake import Lake
 from souklake.streaming.core import run_available, table_stream
@@ -42,23 +43,25 @@ def stream_silver_products(spark: SparkSession, tables_dir: str, work_root: str
     return out.withColumn("product_price", money_out("product_price"))
 
 
+CARD_OF_PRODUCT = {"last_seen": "landed_at", "product_sku": "product_sku", "product_name": "product_name", "price_text": "product_price",
+                   "product_category": "category", "product_subcategory": "subcategory"}
+
+
 def upsert_products(lake: Lake, batch: DataFrame) -> None:
     """Merge a batch of cards into the product table keyed by normalised SKU.
 
-    The batch's card per SKU follows the current-product rule; it replaces the
-    stored row only when it was landed later, and new SKUs are inserted. A
-    replayed batch changes nothing.
+    Stored products take part as the cards they came from, and the rule of the current
+    catalog picks one of a SKU's cards. So it doesn't matter how a scrape is split over
+    batches, and a replayed batch changes nothing.
     """
-    cand = latest_catalog_frame(batch).drop("first_seen")
-    if not lake.exists("silver", "products_current"):
-        merged = cand
-    else:
-        cur = lake.read("silver", "products_current", PRODUCTS)
-        newer = cand.alias("n").join(cur.select("product_sku", F.col("last_seen").alias("_old")), "product_sku", "left")
-        wins = newer.where(F.col("_old").isNull() | (F.col("last_seen") > F.col("_old"))).drop("_old")
-        merged = cur.join(wins.select("product_sku"), "product_sku", "left_anti").unionByName(wins)
-    ensure_checkpoint_dir(lake.spark)
-    merged.select(*PRODUCTS.names).checkpoint(eager=True).write.mode("overwrite").parquet(lake.path("silver", "products_current"))
+    cards = batch.select(*CARD_OF_PRODUCT.values())
+    stored = lake.current("silver", "products_current")
+    if stored is not None:
+        cards = cards.unionByName(stored.select(*[F.col(k).alias(v) for k, v in CARD_OF_PRODUCT.items()]))
+    latest = first_per_key(priced_cards(cards), ["sku"], card_order())
+    names = {"product_price": "price_text", "landed_at": "last_seen", "category": "product_category", "subcategory": "product_subcategory"}
+    products = latest.withColumn("product_sku", F.col("sku")).withColumnsRenamed(names).withColumnRenamed("price", "product_price")
+    lake.replace_table(products.select(*PRODUCTS.names, "price_text"), "silver", "products_current")
 
 
 def start_latest_catalog_upsert(cards_stream: DataFrame, lake: Lake, checkpoint: str) -> None:
@@ -70,4 +73,4 @@ def stream_latest_catalog_upsert(spark: SparkSession, tables_dir: str, work_root
     root = work_root or new_work_dir(spark, "stream_latest_catalog_upsert")
     lake = Lake(spark, f"{root}/lake")
     start_latest_catalog_upsert(table_stream(spark, tables_dir, "catalog_cards"), lake, f"{root}/_checkpoint")
-    return lake.read("silver", "products_current", PRODUCTS).withColumn("product_price", money_out("product_price"))
+    return lake.current("silver", "products_current").select(*PRODUCTS.names).withColumn("product_price", money_out("product_price"))

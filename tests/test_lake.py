@@ -55,6 +55,17 @@ def test_merge_upserts_and_is_idempotent(spark, work):
     assert sorted(tuple(r) for r in out.collect()) == [("a", 1), ("b", 20), ("c", 3)]
 
 
+def test_a_failed_write_loses_nothing(spark, work):
+    lake, kind = Lake(spark, work), "k string, v long"
+    lake.merge(spark.createDataFrame([("a", 1)], kind), "silver", "m", ["k"])
+    fails = spark.createDataFrame([("a", 2)], kind).withColumn("v", F.raise_error(F.lit("stopped")).cast("long"))
+    with pytest.raises(Exception):
+        lake.merge(fails, "silver", "m", ["k"])
+    assert [tuple(r) for r in lake.current("silver", "m").collect()] == [("a", 1)]
+    assert [tuple(r) for r in lake.merge(spark.createDataFrame([("a", 3)], kind), "silver", "m", ["k"]).collect()] == [("a", 3)]
+    assert lake.current("silver", "none") is None
+
+
 def test_day_read_prunes_partitions(spark, work):
     lake = Lake(spark, work)
     lake.replace_days(_rows(spark, [("a", 1, 2024, 3, 5), ("b", 2, 2024, 3, 6)]), "gold", "t", [D1, D2])
