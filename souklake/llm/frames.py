@@ -37,14 +37,36 @@ def map_tables(rows: DataFrame, function: Callable[[pa.RecordBatch], dict], sche
     return rows.mapInArrow(run, schema)
 
 
+_OPEN: list[list[str]] = []  # folders written for results that are not complete yet, innermost last
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write rows to a new folder under the session's shared one and read them back: they
     are computed once, and later steps do not depend on the executors that made them."""
     path = new_work_dir(rows.sparkSession, name)
+    if _OPEN:
+        _OPEN[-1].append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def settled(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store what ``build`` returns, and delete the folders that it stored on its way: the
+    result no longer reads them."""
+    _OPEN.append([])
+    try:
+        result = build()
+        made = _OPEN.pop()
+    except BaseException:
+        _OPEN.pop()
+        raise
+    result = stored(result, name)
+    hadoop = result.sparkSession.sparkContext
+    for path in map(hadoop._jvm.org.apache.hadoop.fs.Path, made):
+        path.getFileSystem(hadoop._jsc.hadoopConfiguration()).delete(path, True)
+    return result
+
+
 def within(rows: DataFrame, few: DataFrame, keys: list[str], limit: int = 1_000_000) -> DataFrame:
     """Rows whose keys are among those of ``few``. Up to ``limit`` keys are sent to all
     tasks; more are joined by a shuffle."""

@@ -7,6 +7,7 @@ Tokenizer files lie in the folder that ``TOKENIZER_DIR`` names, unless a path is
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,10 +85,15 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def documents_with_pseudonyms(spark: SparkSession, tables_dir: str, key: str = "documents") -> DataFrame:
-    """All documents with personal data replaced by pseudonyms. Whoever publishes the
-    result passes a secret ``key``."""
-    return private_data.pseudonymise(documents(spark, tables_dir), key)
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret that the session's ``spark.souklake.pseudonymKey`` holds. Without it each run
+    draws its own and forgets it: nobody can then link pseudonyms back, or across runs."""
+    return spark.conf.get("spark.souklake.pseudonymKey", None) or secrets.token_hex(32)
+
+
+def documents_with_pseudonyms(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with personal data replaced by pseudonyms."""
+    return private_data.pseudonymise(documents(spark, tables_dir), key or pseudonym_key(spark))
 
 
 def compressed_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ number among the pieces of its length.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from bisect import bisect_left, insort
 
@@ -37,6 +38,24 @@ def encoding(tokenizer: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
+
+
+def token_ids(text: str, tokens: tiktoken.Encoding) -> np.ndarray:
+    """Ids of a text, its special strings included.
+
+    The encoding's regular expression cannot read very long blank stretches. They are cut
+    out where it would cut them: before the last blank, which goes with the next word.
+    """
+    out, at = [], 0
+    for blank in BLANKS.finditer(text):
+        last = blank.end() == len(text) or text.startswith(tuple(tokens.special_tokens_set), blank.end())
+        end = blank.end() - (not last)
+        out += [tokens.encode_to_numpy(text[at : blank.start()], allowed_special="all"), tokens._encode_single_piece(text[blank.start() : end])]
+        at = end
+    return np.concatenate([*out, tokens.encode_to_numpy(text[at:], allowed_special="all")]) if out else tokens.encode_to_numpy(text, allowed_special="all")
+
+
 def plan(counts: dict[int, int], size: int) -> list[tuple[tuple[int, ...], int]]:
     """``(lengths, number of sequences)`` patterns that hold ``counts[length]`` pieces of each length."""
     left = {n: c for n, c in counts.items() if c}
@@ -118,7 +137,7 @@ def pieces(docs: DataFrame, tokenizer: str, size: int = 2048, end: int = 0, text
             tools.update(encoding=encoding(shared.value), seen=np.zeros(size + 1, np.int64))
         out, row = [], []
         for k, value in enumerate(batch["text"].to_pylist()):
-            ids = np.append(tools["encoding"].encode_to_numpy(value or "", allowed_special="all"), end).astype("<u4")
+            ids = np.append(token_ids(value or "", tools["encoding"]), end).astype("<u4")
             start, stop = 0, len(ids) % size or size
             while start < len(ids):
                 length = stop - start

@@ -24,8 +24,9 @@ DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 NUMBER = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"  # social security
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-ACCESS = r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![A-Za-z0-9])|(?<=(?i:password)=)[^\s\"']+"
-ANY = "|".join(f"(?:{p})" for p in (EMAIL, PHONE, DATE, ADDRESS, NUMBER, CARD, ACCESS))
+ACCESS = r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![A-Za-z0-9])"
+SECRET = r"(?i:password)=(?:\"[^\"\n]*+\"|'[^'\n]*+'|\S++)"  # whatever follows, in quotes or up to a blank
+ANY = "|".join(f"(?:{p})" for p in (SECRET, EMAIL, PHONE, DATE, ADDRESS, NUMBER, CARD, ACCESS))
 DAYS = 17 * 4297  # from 1900 to 2099
 
 
@@ -100,12 +101,18 @@ def _card(value: Column, key: Column) -> Column:
     return F.when(plain(value) % 10 == 0, new).otherwise(value)
 
 
+def _secret(value: Column, key: Column) -> Column:
+    """A password has no format to keep: 16 digits of a keyed hash take its place."""
+    return F.concat(F.substring_index(value, "=", 1), F.lit("="), F.substring(F.sha2(F.concat_ws(":", key, F.lit("password"), value), 256), 1, 16))
+
+
 def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one found value; values that fail their validation stay."""
     octets = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d|0\d\d)(?:\.|\z)){4}"
     name = F.substring_index(value, "@", 1)
     return (
-        F.when(value.contains("@"), F.concat(permuted(name, key), F.substring(value, F.length(name) + 1, F.length(value))))
+        F.when(value.rlike(f"^{SECRET}"), _secret(value, key))
+        .when(value.contains("@"), F.concat(permuted(name, key), F.substring(value, F.length(name) + 1, F.length(value))))
         .when(value.rlike(r"^\d+\.\d+\.\d+\.\d+\z"), F.when(value.rlike(f"^{octets}\\z"), _address(value, key)).otherwise(value))
         .when(value.rlike(r"^\d{4}-\d{2}-\d{2}\z"), _date(value, key))
         .when(value.rlike(r"^\+"), F.concat(F.substring(value, 1, 2), permuted(F.substring(value, F.lit(3), F.length(value)), key)))
@@ -115,14 +122,17 @@ def pseudonym(value: Column, key: Column) -> Column:
 
 
 def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """Replace the personal data in ``text`` and add ``n_replaced``, the number of values found.
+    """Replace the personal data in ``text`` and add ``n_replaced``, the number of values replaced.
 
-    Null texts stay null and count 0. All other columns stay as they are, but for an
-    input column ``n_replaced``, which is replaced."""
+    Whoever knows ``key`` can link pseudonyms back, so keep it secret. Values that fail their
+    validation stay and do not count. Null texts stay null and count 0. All other columns
+    stay as they are, but for an input column ``n_replaced``, which is replaced."""
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
     found = packed(docs, text=F.col(text), found=F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
+    found = found.withColumn("names", F.transform("found", lambda v: pseudonym(v, F.lit(key))))
     between = F.split("text", ANY, -1)
-    names = F.concat(F.transform("found", lambda v: pseudonym(v, F.lit(key))), F.array(F.lit("")))
-    joined = F.array_join(F.zip_with(between, names, lambda a, b: F.concat(a, b)), "")
-    n = F.coalesce(F.size("found"), F.lit(0))
-    new = F.when(n > 0, joined).otherwise(F.col("text"))
-    return unpacked(found, **{text: new, "n_replaced": F.greatest(n, F.lit(0))}).select(*docs.columns if "n_replaced" in docs.columns else [*docs.columns, "n_replaced"])
+    joined = F.array_join(F.zip_with(between, F.concat("names", F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+    new = F.when(F.size("found") > 0, joined).otherwise(F.col("text"))
+    n = F.size(F.filter(F.zip_with("found", "names", lambda a, b: a != b), lambda changed: changed))
+    return unpacked(found, **{text: new, "n_replaced": F.greatest(F.coalesce(n, F.lit(0)), F.lit(0))}).select(*docs.columns if "n_replaced" in docs.columns else [*docs.columns, "n_replaced"])

@@ -24,11 +24,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from souklake.llm.frames import map_tables, packed, stored, unpacked, within
+from souklake.llm.frames import map_tables, packed, settled, stored, unpacked, within
 from souklake.llm.hashing import BASE, U64, inverse_powers, mix, powers, slices, utf8_buffer, word_bounds
 
 CELL = 16  # starts in a cell of the second step
 GRAM = 100  # bytes of the part under which a string is filed
+TEXTS = 1_000_000  # keys of texts with spans, 16 bytes each, that are sent to all tasks
 
 
 def _places(starts: np.ndarray, ends: np.ndarray, pad: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -246,11 +247,20 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     are, and the blanks between words need not be the same.
     """
     pad = length // words if words else 0
-    rows = packed(docs, id=F.col(doc_id), h=F.xxhash64(text))
-    spans = repeated_spans(docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("h"), F.col(text).alias("text")),
-                           words * pad if words else length, pad=pad)
-    joined = rows.join(spans, rows["id"].eqNullSafe(spans["id"]) & (rows["h"] == spans["h"]), "left").select("row", "spans")
-    cut = joined.select("row", _without(length, words)(F.col(f"row.`{text}`"), "spans").alias("cut"))
+    keys = {"id": F.col(doc_id), "h": F.xxhash64(text)}
+    texts = docs.select(*[c.alias(k) for k, c in keys.items()], F.col(text).alias("text"))
+    spans = settled(lambda: repeated_spans(texts, words * pad if words else length, pad=pad), "spans")
+    rows, own = packed(docs, **keys), F.col(f"row.`{text}`")
+    same = lambda some: rows["id"].eqNullSafe(some["id"]) & (rows["h"] == some["h"])
+    found = _without(length, words)(own, "spans").alias("cut")
+    if spans.count() <= TEXTS:  # most texts have no spans and stay where they are
+        named = F.broadcast(spans.select("id", "h"))
+        whole = F.struct(F.coalesce(own, F.lit("")).cast("binary").alias("kept"), F.lit(0).cast("long").alias("removed"), F.lit(0).cast("long").alias("spans"))
+        some = rows.join(named, same(named), "left_semi")
+        cut = some.join(spans, some["id"].eqNullSafe(spans["id"]) & (some["h"] == spans["h"])).select("row", found).union(
+            rows.join(named, same(named), "left_anti").select("row", whole.alias("cut")))
+    else:
+        cut = rows.join(spans, same(spans), "left").select("row", found)
     return unpacked(cut, kept_bytes=F.col("cut.kept"), n_removed=F.col("cut.removed"), n_spans=F.col("cut.spans"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 from collections import defaultdict
 from pathlib import Path
@@ -11,6 +12,7 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer
 
+from souklake.llm import packing
 from souklake.llm.packing import pack, plan
 
 FILE = Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json"
@@ -45,6 +47,16 @@ def test_plan_holds_every_piece_and_wastes_little():
         assert sum(n for _, n in patterns) <= 1.03 * first_fit(counts, size) + 1
 
 
+def test_long_blank_stretches(monkeypatch):
+    library, tokens, r = Tokenizer.from_file(str(FILE)), packing.encoding(FILE.read_text()), random.Random(3)
+    blank = "\n" * 1_500_000
+    assert packing.token_ids(blank + "\na", tokens).tolist() == [*packing.token_ids(blank, tokens), *packing.token_ids("\na", tokens)]
+    monkeypatch.setattr(packing, "BLANKS", re.compile(packing.BLANKS.pattern.replace("50000", "3")))
+    for _ in range(1000):
+        text = "".join(r.choice([" ", "  ", "\n", "\t", "a", "B", "1", ".", "'s", "é", "\x1c", "\u3000", "\r\n", "<|endoftext|>", "    "]) for _ in range(20))
+        assert packing.token_ids(text, tokens).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_pieces_are_the_documents(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet").limit(300).select("doc_id", "text", "lang").unionByName(
         spark.createDataFrame([(10_001, None, "x"), (10_002, "", "x"), (10_003, "word <|endoftext|> " * 3000, "x")], "doc_id long, text string, lang string"))
