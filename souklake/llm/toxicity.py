@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from souklake.llm.frames import map_tables, packed, stored, unpacked
+from souklake.llm.frames import map_tables, packed, settled, stored, unpacked
 
 DISCOUNT = 0.75
 LONGEST = 10  # letters of a word that are read
@@ -173,12 +173,16 @@ def score_toxicity(docs: DataFrame, label: str = "label", text: str = "text", do
     place = F.pmod(F.xxhash64(F.col(doc_id).cast("string")), F.lit(1 << 30))
     texts = docs.select(F.col(text).alias("text"), F.when(F.col(label).isin(0, 1), F.col(label)).cast("int").alias("label"), place.alias("place"),
                         *[c.alias(k) for k, c in key.items()])
-    n = texts.where("label is not null").count()
-    held = F.col("place") < int((1 << 30) * min(1 / 5, calibration_rows / max(n, 1)))
-    values = word_values(count_words(texts.withColumn("label", F.when(~held, F.col("label")))))
-    features = stored(text_features(texts, values), "features")
-    rows = sorted(texts.where(held & F.col("label").isNotNull()).select("a", "b", "label").join(features, ["a", "b"]).select("x", "label").collect())
-    weights = fit(np.array([r.x for r in rows]), np.array([r.label for r in rows], float)) if rows else np.zeros(4)
-    scores = features.select("a", "b", _score(F.col("x"), weights).alias("score"))
+
+    def scored() -> DataFrame:
+        n = texts.where("label is not null").count()
+        held = F.col("place") < int((1 << 30) * min(1 / 5, calibration_rows / max(n, 1)))
+        values = word_values(count_words(texts.withColumn("label", F.when(~held, F.col("label")))))
+        features = stored(text_features(texts, values), "features")
+        rows = sorted(texts.where(held & F.col("label").isNotNull()).select("a", "b", "label").join(features, ["a", "b"]).select("x", "label").collect())
+        weights = fit(np.array([r.x for r in rows]), np.array([r.label for r in rows], float)) if rows else np.zeros(4)
+        return features.select("a", "b", _score(F.col("x"), weights).alias("score"))
+
+    scores = settled(scored, "scores")
     scores = F.broadcast(scores) if scores.count() <= TEXTS else scores
     return unpacked(packed(docs, **key).join(scores, ["a", "b"]), score=F.col("score"))
