@@ -1,6 +1,7 @@
 """Toxicity scores from two class-conditional Kneser-Ney models.
 
-A word is read letter by letter. Each class (toxic, ordinary) has its own counts of
+A word is read letter by letter, a long one in overlapping pieces up to its end, so
+that each letter has some, but not too many, before it. Each class (toxic, ordinary) has its own counts of
 the letters that follow a word's beginning, discounted as Kneser and Ney do; the
 discounted mass falls back on continuation counts that both classes share: in how
 many different words of the whole corpus a beginning goes on with the letter. A rare
@@ -32,8 +33,10 @@ from pyspark.sql import functions as F
 from souklake.llm.frames import map_tables, packed, settled, stored, unpacked
 
 DISCOUNT = 0.75
-LONGEST = 10  # letters of a word that are read
-WORD = re.compile(r"[^\W\d_]+")
+LONGEST = 10  # letters of a piece
+LETTER = r"[^\W\d_]"
+# Whole words of up to LONGEST letters. Of longer ones, a piece from every fifth letter on, the last one up to the word's end.
+WORD = re.compile(rf"(?=({LETTER}{{1,{LONGEST}}}))(?:\1(?!{LETTER})|{LETTER}{{{LONGEST // 2}}})")
 TELLING = 3  # words that are most likely toxic, taken together
 CLIP = 25.0
 PART = 200_000  # words in a part of the alphabet
@@ -42,8 +45,7 @@ TEXTS = 1_000_000  # scores up to this number are sent to all tasks, else the jo
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """``docs(text, label)`` -> each word, up to the letter after the last one that is read,
-    with its tokens in toxic, in ordinary and in all texts."""
+    """``docs(text, label)`` -> each word or piece of one, with its tokens in toxic, in ordinary and in all texts."""
 
     def count(batch: pa.RecordBatch) -> dict:
         seen = {1: Counter(), 0: Counter(), None: Counter()}
@@ -54,7 +56,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         return {"word": pa.array(words, pa.string()), "toxic": pa.array(toxic), "ordinary": pa.array(ordinary), "tokens": pa.array(toxic + ordinary + other)}
 
     counts = map_tables(docs.select("text", "label"), count, "word string, toxic long, ordinary long, tokens long", 5000)
-    return counts.groupBy(F.substring("word", 1, LONGEST + 1).alias("word")).agg(*[F.sum(c).alias(c) for c in ("toxic", "ordinary", "tokens")])
+    return counts.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("toxic", "ordinary", "tokens")])
 
 
 def _beginnings(words: pa.Table) -> tuple[dict[str, list[int]], set[str]]:
@@ -64,13 +66,13 @@ def _beginnings(words: pa.Table) -> tuple[dict[str, list[int]], set[str]]:
     tree: dict[str, list[int]] = {}
     names = words["word"].to_pylist()
     for word, toxic, ordinary in zip(names, words["toxic"].to_pylist(), words["ordinary"].to_pylist()):
-        for i in range(min(len(word), LONGEST) + 1):
+        for i in range(len(word) + 1):
             node = tree.setdefault(word[:i], [0, 0, 0, 0, 0])
             node[0] += toxic
             node[1] += ordinary
             node[2] += 1
     # The order of code points is that of UTF-8 bytes, by which the words were dealt out.
-    ends = {word[:i] for word in (min(names), max(names)) for i in range(min(len(word), LONGEST) + 1)}
+    ends = {word[:i] for word in (min(names), max(names)) for i in range(len(word) + 1)}
     for begin, node in tree.items():
         if begin not in ends:
             tree[begin[:-1]][3] += node[0] > 0
@@ -107,7 +109,7 @@ def word_values(words: DataFrame, part: int = PART) -> DataFrame:
                 back = [DISCOUNT * k / n if k else 1.0 for n, k in zip(up[:2], up[3:])]
                 chance = [max(c - DISCOUNT, 0) / max(n, 1) + b * node[2] / up[2] for c, n, b in zip(node[:2], up, back)]
                 known[begin] = known[begin[:-1]] + log(chance[0] / chance[1])
-        value = np.clip([known[w[:LONGEST]] for w in table["word"].to_pylist()], -CLIP, CLIP)
+        value = np.clip([known[w] for w in table["word"].to_pylist()], -CLIP, CLIP)
         # In steps of 2^-20, sums are exact, so they do not depend on the order of the words.
         return pa.table({"word": table["word"], "tokens": table["tokens"], "value": np.round(value * 2**20) / 2**20})
 
@@ -123,7 +125,7 @@ def text_features(texts: DataFrame, values: DataFrame, frequent: int = FREQUENT)
     def look_up(batch: pa.RecordBatch) -> dict:
         known, rows = common.value.get, []
         for text in batch["text"].to_pylist():
-            words = [w[: LONGEST + 1] for w in WORD.findall((text or "").lower())]
+            words = WORD.findall((text or "").lower())
             found = [known(w) for w in words]
             rare = [w for w, v in zip(words, found) if v is None]
             found = [v for v in found if v is not None] if rare else found

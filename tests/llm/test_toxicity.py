@@ -14,7 +14,7 @@ def brute(words):
     """Values of ``words[word] = (toxic, ordinary)`` from one table of all beginnings."""
     counts, after = {}, {}
     for word, tokens in words.items():
-        for i in range(min(len(word), tx.LONGEST) + 1):
+        for i in range(len(word) + 1):
             old = counts.get(word[:i], (0, 0, 0))
             counts[word[:i]] = (old[0] + tokens[0], old[1] + tokens[1], old[2] + 1)
     for begin, c in counts.items():
@@ -27,7 +27,7 @@ def brute(words):
         back = tx.DISCOUNT * kinds / up[k] if kinds else 1
         return max(counts[begin][k] - tx.DISCOUNT, 0) / max(up[k], 1) + back * counts[begin][2] / up[2]
 
-    return {w: sum(log(chance(w[:i], 0) / chance(w[:i], 1)) for i in range(1, min(len(w), tx.LONGEST) + 1)) for w in words}
+    return {w: sum(log(chance(w[:i], 0) / chance(w[:i], 1)) for i in range(1, len(w) + 1)) for w in words}
 
 
 def test_values_do_not_depend_on_the_parts(spark):
@@ -74,3 +74,15 @@ def test_only_the_calibration_sample_is_left_out_of_the_counts(spark, monkeypatc
     docs = spark.range(2000).selectExpr("id as doc_id", "concat('word ', id % 7) as text", "int(id % 2) as label")
     tx.score_toxicity(docs, calibration_rows=20)
     assert 1950 < counted[0] < 2000
+
+
+def test_words_are_read_to_their_end(spark):
+    assert tx.WORD.findall("ab1abcdefghij_abcdefghijk") == ["ab", "abcdefghij", "abcdefghij", "fghijk"]
+    for size in (11, 14, 15, 16, 29, 1000):
+        word = "".join(chr(0x4E00 + i) for i in range(size))
+        pieces = tx.WORD.findall(word)
+        assert all(p == word[5 * i : 5 * i + 10] for i, p in enumerate(pieces)) and pieces[-1][-1] == word[-1]
+    # Compounds made up for the test, which differ after their tenth letter only.
+    rows = [(i, "a quiet " + "steinbruchsee" + ("zorgl" if i % 2 else "stelle"), i % 2 if i % 3 else None) for i in range(300)]
+    got = tx.score_toxicity(spark.createDataFrame(rows, "doc_id int, text string, label int")).collect()
+    assert len(got) == 300 and all((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in got)
