@@ -25,7 +25,17 @@ def test_equal_texts_and_paragraphs_in_any_order(spark):
     assert by_id(spark, []).collect() == []
 
 
-def test_add_and_remove_passages(spark):
+def test_equal_exactly_when_the_paragraphs_are(spark):
+    r = random.Random(5)
+    texts = ["", "A\nB", "B\nA", "...abc", "abc", "?!", "\n", "\n\n", "x" * 100_000, "." * 1_000_000, "." * 999_999, "a" * 32 + "b", "a" * 32 + "\nb"]
+    texts += ["".join(r.choice("a.\n\n") for _ in range(r.randrange(7))) for _ in range(300)]
+    prints = dict(by_id(spark, list(enumerate(texts))).collect())
+    paragraphs = [tuple(sorted((t[:-1] if t.endswith("\n") else t).split("\n"))) if t else () for t in texts]
+    pairs = {(p, prints[i]) for i, p in enumerate(paragraphs)}
+    assert len(pairs) == len(set(paragraphs)) == len(set(prints.values()))
+
+
+def test_add_and_remove_paragraphs(spark):
     f = by_id(spark, [(1, "a\nb\n"), (2, "c. d\n"), (3, "a\nb\nc. d\n")]).groupBy().pivot("doc_id", [1, 2, 3]).agg(F.first("fingerprint")).toDF("a", "b", "ab")
     row = f.select("*", combined(F.col("a"), F.col("b")).alias("sum"), combined(F.col("ab"), F.col("b"), -1).alias("rest")).first()
     assert row["sum"] == row["ab"] and row["rest"] == row["a"]
