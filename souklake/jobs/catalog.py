@@ -87,3 +87,15 @@ def catalog_current_from_pages(spark: SparkSession, tables_dir: str, work_root:
     snapshot = bronze_catalog_from_pages(spark, tables_dir, work_root)
     current = latest_catalog_frame(snapshot.withColumn("landed_at", F.lit(None).cast("timestamp_ntz")))
     return current.withColumn("product_price", money_out("product_price")).drop("first_seen", "last_seen")
+
+
+def crawl_audit(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> DataFrame:
+    """Check a crawl for gaps: one row per listing page that it should hold, with its state and
+    number of cards. Pages that were not read are also written to ``crawl/to_fetch``."""
+    work = Lake(spark, work_root or new_work_dir(spark, "crawl_audit"))
+    audit = catalog.listing_audit(tables.shop_pages(spark, tables_dir), _parsed(spark, tables_dir, work))
+    path = work.path("quality", "crawl_audit")
+    audit.write.mode("overwrite").parquet(path)
+    audit = spark.read.schema(audit.schema).parquet(path)
+    audit.where("state <> 'read'").select("page_url", "state").distinct().write.mode("overwrite").parquet(work.path("crawl", "to_fetch"))
+    return audit

@@ -258,3 +258,26 @@ def merge_customer_dimension(spark: SparkSession, tables_dir: str, lake_root: st
     customers = silver.customers(feed.withColumn(silver.RUN_DAY, F.to_date("landed_at")))
     stored = lake.current("silver", "customer_dimension", seed_dimension(seed).schema)
     return lake.replace_table(upserted_customers(stored, seed, customers), "silver", "customer_dimension")
+
+
+def single_customer_view(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """One row per person: all ids that share an email or phone, with the details of the id
+    that was updated last and the orders, units and spend of all.
+
+    Ids that only orders carry are persons of their own. Sums and latest details are combined
+    before the shuffle, so a person with very many ids is no burden for one task.
+    """
+    details = merge_customer_dimension(spark, tables_dir, lake_root)
+    clusters = customer_identity_clusters(spark, tables_dir).select("customer_id", "cluster_id")
+    ids = details.join(clusters, "customer_id", "left").join(customer_value_frame(spark, tables_dir), "customer_id", "left")
+    age = F.coalesce(-F.unix_date("updated_on"), F.lit(2**31 - 1))  # never updated counts as oldest
+    persons = ids.groupBy(F.coalesce("cluster_id", "customer_id").alias("person_id")).agg(
+        F.count(F.lit(1)).alias("customer_ids"),
+        F.min(F.struct(age.alias("age_rank"), "customer_id", *COMPARED_FIELDS)).alias("latest"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("orders", "units", "_spend")],
+        F.min("first_order").alias("first_order"),
+        F.max("last_order").alias("last_order"),
+    )
+    return persons.select(
+        "person_id", "customer_ids", *[f"latest.{c}" for c in COMPARED_FIELDS], "orders", "units", money_out("_spend").alias("spend"), "first_order", "last_order"
+    )

@@ -22,11 +22,12 @@ from souklake.sources.lake import Lake
 from souklake.sources.schemas import ORDER_FIELDS
 
 
-def priced_lines(orders: DataFrame, cards: DataFrame) -> DataFrame:
-    """One line per basket element of clean orders (NULL elements included), with
-    the normalised SKU and the exact price in force at the order time."""
+def priced_lines(orders: DataFrame, cards: DataFrame, *also: str) -> DataFrame:
+    """One line per basket element of clean orders (NULL elements included), with its
+    place ``item`` in the basket, the normalised SKU, the exact price in force at the order
+    time, and the columns ``also`` of its order."""
     lines = orders.select(
-        "order_id", "customer_id", "order_time", F.explode("products").alias("_raw")
+        "order_id", "customer_id", "order_time", *also, F.posexplode("products").alias("item", "_raw")
     ).withColumn("product_sku", normalize_sku("_raw"))
     return asof_join(lines, price_history_frame(cards), "product_sku", "order_time", ["product_price"]).drop("_raw")
 
@@ -195,19 +196,50 @@ def running_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def revenue_by_category_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Units and revenue per order day and current (trimmed) product category."""
+def lines_with_category(spark: SparkSession, tables_dir: str, *also: str) -> DataFrame:
+    """Priced lines of clean orders with their day and the SKU's current (trimmed) category."""
     cards = tables.catalog_cards(spark, tables_dir)
-    lines = priced_lines(_clean(spark, tables_dir), cards)
+    lines = priced_lines(_clean(spark, tables_dir), cards, *also).withColumn("order_day", F.to_date("order_time"))
     cat = latest_catalog_frame(cards).select(
         F.col("product_sku").alias("_sku"), F.trim("product_category").alias("product_category")
     )
-    j = lines.join(cat, lines["product_sku"] == cat["_sku"], "left")
-    return j.groupBy(F.to_date("order_time").alias("order_day"), "product_category").agg(
+    return lines.join(cat, lines["product_sku"] == cat["_sku"], "left")
+
+
+def revenue_by_category_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units and revenue per order day and current (trimmed) product category."""
+    return lines_with_category(spark, tables_dir).groupBy("order_day", "product_category").agg(
         F.count(F.lit(1)).alias("units"), money_out(F.coalesce(F.sum("product_price"), F.lit(0))).alias("revenue")
     )
 
 
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, customers, units and revenue by order day, city and category, with all subtotals.
+
+    ``by_day``, ``by_city`` and ``by_category`` tell which columns a row is grouped by. Lines are
+    totalled per order and category, then per customer, before they are copied for the eight
+    groupings. Orders need no distinct count there: an order has one row per category, and
+    its first line marks it once where categories are taken together.
+    """
+    dims = ["order_day", "city", "product_category"]
+    lines = lines_with_category(spark, tables_dir, "city").withColumn("city", trim_lower("city"))
+    per_order = lines.groupBy("order_id", "customer_id", *dims).agg(
+        F.count(F.lit(1)).alias("units"), F.sum("product_price").alias("value"), F.count_if(F.col("item") == 0).alias("first_lines")
+    )
+    per_customer = per_order.groupBy("customer_id", *dims).agg(
+        F.count(F.lit(1)).alias("category_orders"), *[F.sum(c).alias(c) for c in ("first_lines", "units", "value")]
+    )
+    cube = per_customer.cube(*dims).agg(
+        *[(F.grouping(c) == 0).alias(f"by_{n}") for c, n in zip(dims, ("day", "city", "category"))],
+        F.count_distinct("customer_id").alias("customers"),
+        *[F.sum(c).alias(c) for c in ("category_orders", "first_lines", "units", "value")],
+    )
+    orders = F.when(F.col("by_category"), F.col("category_orders")).otherwise(F.col("first_lines"))
+    return cube.where("units > 0").select(
+        "by_day", "by_city", "by_category", *dims, orders.alias("orders"), "customers", "units", money_out(F.coalesce("value", F.lit(0))).alias("revenue")
+    )
+
+
 def top_products_by_units(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` normalised SKUs by units per order day, ties by SKU."""
     units = (

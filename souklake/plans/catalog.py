@@ -112,6 +112,34 @@ def catalog_snapshot(parsed: DataFrame) -> DataFrame:
     )
 
 
+def listing_audit(pages: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Every listing page that the menus and page counts call for, whether it could be read,
+    and its complete and incomplete cards.
+
+    ``state`` is ``missing`` (not stored), ``failed`` (stored without content), ``uncounted``
+    (a listing whose number of pages is unknown) or ``read``.
+    """
+    counts = page_counts(parsed).select(F.col("url").alias("_url"), "page_count")
+    links = category_links(parsed).select("url").where(F.col("url").isNotNull()).distinct()
+    listings = links.join(counts, links["url"] == counts["_url"], "left")
+    numbers = F.when(F.col("page_count").isNull(), F.array(F.lit(None).cast("int"))).when(F.col("page_count") >= 1, F.sequence(F.lit(1), "page_count"))
+    expected = listings.select(F.col("url").alias("listing_url"), F.explode(numbers).alias("page"))
+    page_url = F.concat("listing_url", F.coalesce(F.concat(F.lit(PAGE_SUFFIX), F.col("page").cast("string")), F.lit("")))
+    expected = expected.select("*", page_url.alias("page_url"))
+    content = parsed.select("page_url", F.size("cards").cast("long").alias("_cards"), F.col("dropped_cards").cast("long").alias("_dropped"))
+    stored = pages.select("page_url").join(content, "page_url", "left").withColumn("_stored", F.lit(True))
+    state = (
+        F.when(F.col("_stored").isNull(), "missing")
+        .when(F.col("_cards").isNull(), "failed")
+        .when(F.col("page").isNull(), "uncounted")
+        .otherwise("read")
+    )
+    found = lambda c: F.when(F.col("state") == "read", F.col(c)).otherwise(F.lit(0).cast("long"))
+    return expected.join(stored, "page_url", "left").withColumn("state", state).select(
+        "listing_url", "page", "page_url", "state", found("_cards").alias("cards"), found("_dropped").alias("dropped_cards")
+    )
+
+
 def extraction_counts(parsed: DataFrame) -> DataFrame:
     """Pages without a menu, pages with a non-numeric page label, dropped cards."""
     return parsed.agg(
