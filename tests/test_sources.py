@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
+from souklake.jobs.ingest import validate_customer_seed
 from souklake.sources.lake import Lake
 from souklake.sources.tables import read_seed_csv
 
@@ -32,3 +33,14 @@ def test_register_stored_table_for_sql(spark, work):
     lake.replace_days(df, "gold", "t", [dt.date(2024, 3, 6)])
     name = lake.register("gold", "t")
     assert spark.sql(f"SELECT city, n FROM {name} WHERE day = 6").collect()[0].n == 5
+
+
+def test_customer_seed_from_a_csv_file(spark, work):
+    """Customers made up for the test; the second is too young."""
+    header = "customer_id,first_name,last_name,gender,age,city,email,phone"
+    rows = ["CUST-1, Ann ,Test,F,30,Sfax,ANN@example.com,+216 12 345 678", "CUST-2,Bob,Test,M,7,Sfax,,+21612345678"]
+    with open(f"{work}/seed.csv", "w", newline="") as file:
+        file.write("\r\n".join([header, *rows]) + "\r\n")
+    got = validate_customer_seed(spark, "", f"{work}/lake", seed_csv=f"{work}/seed.csv").collect()
+    assert [tuple(r) for r in got] == [("CUST-1", "Ann", "Test", "F", 30, "Sfax", "ann@example.com", "+21612345678")]
+    assert spark.read.parquet(Lake(spark, f"{work}/lake").path("quarantine", "customer_seed")).count() == 1
