@@ -91,7 +91,7 @@ def repeated_order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct("landed_at").alias("landings"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
-        (F.count_distinct(rest) == 1).alias("identical"),
+        F.min(rest).eqNullSafe(F.max(rest)).alias("identical"),
     )
     return g.where(F.col("deliveries") > 1)
 
