@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from souklake.functions.columns import money_out, ntz_lit, parse_order_time, trim_lower
@@ -78,19 +78,24 @@ def customer_attribute_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def email_key(email: str) -> Column:
+    """An email for comparison: trimmed and in lower case; NULL when blank."""
+    key = trim_lower(email)
+    return F.when(~key.rlike(r"^\s*\z"), key)
+
+
+def phone_key(phone: str) -> Column:
+    """A phone number for comparison: without spaces; NULL when blank."""
+    key = F.replace(F.col(phone), F.lit(" "), F.lit(""))
+    return F.when(~key.rlike(r"^\s*\z"), key)
+
+
 def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer ids linked by a shared email or phone, transitively; every id gets
     the smallest id of its cluster and the cluster size."""
     seed = tables.shoppers(spark, tables_dir).where(F.col("customer_id").isNotNull())
-    email = trim_lower("email")
-    phone = F.replace(F.col("phone"), F.lit(" "), F.lit(""))
-    edges = seed.select("customer_id", F.concat(F.lit("e:"), email).alias("key")).where(
-        email.isNotNull() & ~email.rlike(r"^\s*\z")
-    ).unionByName(
-        seed.select("customer_id", F.concat(F.lit("p:"), phone).alias("key")).where(
-            phone.isNotNull() & ~phone.rlike(r"^\s*\z")
-        )
-    )
+    keys = F.array(F.concat(F.lit("e:"), email_key("email")), F.concat(F.lit("p:"), phone_key("phone")))
+    edges = seed.select("customer_id", F.explode(keys).alias("key")).where("key is not null")
     comp = connected_components(edges, "customer_id", "key")
     ids = seed.select("customer_id").distinct()
     labelled = ids.join(comp, "customer_id", "left").withColumn("cluster_id", F.coalesce("component", "customer_id"))

@@ -8,9 +8,11 @@ except model parameters.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from souklake.jobs.catalog_history import latest_catalog_frame
 from souklake.jobs.customers import PERIOD_END, customer_value_frame
 from souklake.operators.frames import clean_orders
 from souklake.operators.ranking import global_index
-from souklake.session import ensure_checkpoint_dir
+from souklake.session import ensure_checkpoint_dir, new_work_dir
 from souklake.sources import tables
 
 
@@ -149,3 +151,41 @@ def demand_forecast(spark: SparkSession, tables_dir: str, window_days: int = 7)
         slope.alias("daily_trend"),
     )
 
+
+# ---- products in the wrong place of the menu ------------------------------------------
+def expected_subcategories(listed: DataFrame, folds: int = 5) -> DataFrame:
+    """Add ``expected_subcategory`` to ``listed(product_name, subcategory)``: where the words of
+    the name belong.
+
+    Names are dealt into folds, and each fold is judged by a complement naive Bayes model of the other
+    folds, so no model has seen a name that it judges. If the others hold no subcategory at
+    all, the first one by text is expected.
+    """
+    words = RegexTokenizer(inputCol="_name", outputCol="_words", pattern=r"[^\p{L}\p{N}]+")
+    terms = HashingTF(inputCol="_words", outputCol="_terms", numFeatures=1 << 16, binary=True)
+    rows = terms.transform(words.transform(listed.withColumn("_name", F.coalesce("product_name", F.lit("")))))
+    rows = rows.withColumn("_fold", F.pmod(F.xxhash64("_name"), F.lit(folds)))
+    fallback = listed.agg(F.min("subcategory")).first()[0]
+
+    def judged(fold: int) -> DataFrame:
+        others, own = rows.where((F.col("_fold") != fold) & F.col("subcategory").isNotNull()), rows.where(F.col("_fold") == fold)
+        if others.isEmpty():
+            return own.select(*listed.columns, F.lit(fallback).cast("string").alias("expected_subcategory"))
+        index = StringIndexer(inputCol="subcategory", outputCol="_label", stringOrderType="alphabetAsc").fit(others)
+        model = NaiveBayes(featuresCol="_terms", labelCol="_label", predictionCol="_found",
+                           modelType="complement", smoothing=0.1).fit(index.transform(others))
+        names = IndexToString(inputCol="_found", outputCol="expected_subcategory", labels=index.labels)
+        return names.transform(model.transform(own)).select(*listed.columns, "expected_subcategory")
+
+    return reduce(DataFrame.unionByName, [judged(k) for k in range(folds)])
+
+
+def misplaced_products(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> DataFrame:
+    """Every product name with each subcategory that lists it, the subcategory in which its
+    words belong, and whether the two differ (``misplaced``)."""
+    path = f"{work_root or new_work_dir(spark, 'misplaced_products')}/listed"
+    cards = tables.catalog_cards(spark, tables_dir)
+    # Each scrape repeats the whole catalog: it is reduced once for all models.
+    cards.select("product_name", F.trim("subcategory").alias("subcategory")).distinct().write.mode("overwrite").parquet(path)
+    expected = expected_subcategories(spark.read.schema("product_name string, subcategory string").parquet(path))
+    return expected.withColumn("misplaced", ~F.col("subcategory").eqNullSafe(F.col("expected_subcategory")))

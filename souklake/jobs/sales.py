@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from souklake.functions.columns import hour_start, money_out, normalize_sku, parse_order_time, trim_lower
 from souklake.jobs.catalog_history import latest_catalog_frame, price_change_events, price_history_frame
-from souklake.operators.frames import clean_orders, first_delivery, item_set
+from souklake.jobs.ingest import validate_order_files
+from souklake.operators.frames import clean_orders, first_delivery, first_per_key, item_set
 from souklake.operators.history import asof_join, counted_before
 from souklake.session import new_work_dir
 from souklake.sources import tables
@@ -358,3 +359,42 @@ def price_change_effect(spark: SparkSession, tables_dir: str, hours: int = 24) -
     found = counted_before(points, units.join(changed, "product_sku", "left_semi"), "product_sku", "ts", "n")
     upto = {k: F.max(F.when(F.col("k") == k, F.col("before"))) for k in (-1, 0, 1)}
     return found.groupBy(*changes.columns).agg((upto[0] - upto[-1]).alias("units_before"), (upto[1] - upto[0]).alias("units_after"))
+
+
+# ---- channels -----------------------------------------------------------------------
+def orders_of_files(records: DataFrame) -> DataFrame:
+    """Clean orders of the raw objects' records: the first one of each order id, in the
+    object with the smallest key, if its order time parses."""
+    # A body is read in one go, so the numbers of its records rise.
+    numbered = records.where("order_id is not null").withColumn("_place", F.monotonically_increasing_id())
+    first = first_per_key(numbered, ["order_id"], [F.col("object_key").asc(), F.col("_place").asc()])
+    return first.withColumn("order_time", parse_order_time("order_date")).where("order_time is not null")
+
+
+def sales_by_channel(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Orders, customers, units and revenue of each order date in both sales channels: the
+    order feed (``feed``) and the raw order objects (``files``).
+
+    The clean orders of both are stored as ``silver/orders_of_channels``; invalid objects go to a
+    quarantine with their key. Customers are shared if they ever ordered in both channels.
+    """
+    root = lake_root or new_work_dir(spark, "sales_by_channel")
+    columns = [*ORDER_FIELDS, "order_time"]
+    files = orders_of_files(validate_order_files(spark, tables_dir, root))
+    merged = _clean(spark, tables_dir).select(*columns, F.lit("feed").alias("channel")).unionByName(
+        files.select(*columns, F.lit("files").alias("channel")))
+    orders = Lake(spark, root).replace_table(merged, "silver", "orders_of_channels")
+
+    day = F.to_date("order_time").alias("order_day")
+    key = ["order_day", "channel"]
+    totals = orders.groupBy(day, "channel").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(F.coalesce(F.size("products"), F.lit(0))).cast("bigint").alias("units"))
+    buyers = orders.where("customer_id is not null").select(day, "channel", "customer_id").distinct()
+    shared = buyers.groupBy("customer_id").agg((F.min("channel") != F.max("channel")).alias("shared"))
+    customers = buyers.join(shared, "customer_id").groupBy(*key).agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if("shared").alias("shared_customers"))
+    revenue = priced_lines(orders, tables.catalog_cards(spark, tables_dir), "channel").groupBy(day, "channel").agg(
+        F.sum("product_price").alias("revenue"))
+    return totals.join(customers, key, "left").join(revenue, key, "left").select(
+        *key, "orders", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("customers", "shared_customers")], "units",
+        money_out(F.coalesce("revenue", F.lit(0))).alias("revenue"))

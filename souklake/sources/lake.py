@@ -149,7 +149,7 @@ class Lake:
         for day in sorted(set(run_days) - written):
             self._empty_partition(layer, table, day, T.StructType(data_fields), partition_cols)
 
-    def _versions(self, layer: str, table: str) -> tuple[int, int]:
+    def versions(self, layer: str, table: str) -> tuple[int, int]:
         """Numbers of a keyed table's latest complete version and of the latest one begun; 0 if none."""
         folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
         store = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -160,7 +160,7 @@ class Lake:
 
     def current(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The latest complete version of a table written by ``replace_table``, if there is one."""
-        version, _ = self._versions(layer, table)
+        version, _ = self.versions(layer, table)
         return self.read(layer, f"{table}/v{version}", schema) if version else None
 
     def replace_table(self, df: DataFrame, layer: str, table: str) -> DataFrame:
@@ -171,7 +171,7 @@ class Lake:
         may read the version that it replaces. Old versions stay for their readers; delete
         them when none is left.
         """
-        version, begun = self._versions(layer, table)
+        version, begun = self.versions(layer, table)
         if version:
             self.check_schema(df, layer, f"{table}/v{version}")
         # The marker is the switch, whatever the session's settings say about it.

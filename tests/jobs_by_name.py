@@ -11,6 +11,7 @@ MODULES = [
     "souklake.jobs.catalog_history",
     "souklake.jobs.sales",
     "souklake.jobs.customers",
+    "souklake.jobs.erasure",
     "souklake.jobs.baskets",
     "souklake.jobs.models",
     "souklake.jobs.raw_sources",
