@@ -69,10 +69,10 @@ def erase_customers(spark: SparkSession, tables_dir: str, customer_ids: Sequence
     """Erase customers, under all ids that share an email or phone number with them, and
     return the order feed without their personal data.
 
-    The landed order hours, all silver and gold tables and the customer seed of the lake are written
-    anew from the erased rows, each hour and day in place of what the lake held. The given tables are only read,
-    so a run that fails loses nothing and is run again. They still hold the erased values:
-    delete them once the lake is complete. Without a ``secret`` each run draws one and
+    The landed order hours, all silver and gold tables and the customer seed of the lake are
+    written anew from the erased rows, each hour and day in place of what the lake held. The
+    given tables are only read, so a run that fails loses nothing and is run again. They still
+    hold the erased values: delete them once the lake is complete. Without a ``secret`` each run draws one and
     forgets it; with the same secret, later runs give the same pseudonyms.
     """
     lake = Lake(spark, lake_root or new_work_dir(spark, "erase_customers"))

@@ -157,9 +157,9 @@ def expected_subcategories(listed: DataFrame, folds: int = 5) -> DataFrame:
     """Add ``expected_subcategory`` to ``listed(product_name, subcategory)``: where the words of
     the name belong.
 
-    Names are dealt into folds, and each fold is judged by a complement naive Bayes model of the other
-    folds, so no model has seen a name that it judges. If the others hold no subcategory at
-    all, the first one by text is expected.
+    Names are dealt into folds, and each fold is judged by a complement naive Bayes model of
+    the other folds, so no model has seen a name that it judges. If the others hold no
+    subcategory at all, the first one by text is expected.
     """
     words = RegexTokenizer(inputCol="_name", outputCol="_words", pattern=r"[^\p{L}\p{N}]+")
     terms = HashingTF(inputCol="_words", outputCol="_terms", numFeatures=1 << 16, binary=True)
