@@ -9,6 +9,7 @@ from jobs_by_name import job
 from souklake.operators.ranking import global_index
 
 JOBS = [
+    "rfm_scores",
     "product_pair_counts",
     "product_recommendations",
     "hourly_order_ingest",
