@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from souklake.functions.columns import is_on_order, money_out, normalize_sku, parse_price
-from souklake.operators.frames import first_per_key
+from souklake.operators.frames import first_per_key, sent_if_small
 from souklake.operators.history import intervals
 from souklake.session import new_work_dir
 from souklake.sources import tables
@@ -81,6 +81,12 @@ def price_history_frame(cards: DataFrame) -> DataFrame:
     return price_versions(scrape_prices(cards))
 
 
+def current_menu_place(cards: DataFrame, column: str, name: str) -> DataFrame:
+    """``(_sku, name)``: each SKU's current ``column`` of the catalog, trimmed, as a lookup table."""
+    skus = priced_cards(cards).select("sku").distinct().count()
+    return sent_if_small(latest_catalog_frame(cards).select(F.col("product_sku").alias("_sku"), F.trim(column).alias(name)), skus)
+
+
 def catalog_price_history(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Price validity intervals per SKU, from the scrapes given and those of earlier runs.
 

@@ -112,7 +112,7 @@ def customer_value_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("orders"),
-            F.sum(F.coalesce(F.size("products"), F.lit(0))).cast("bigint").alias("units"),
+            F.sum("items").cast("bigint").alias("units"),
             F.sum("value").alias("_spend"),
             F.min("order_time").alias("first_order"),
             F.max("order_time").alias("last_order"),

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from souklake.functions.columns import hour_start, money_out, normalize_sku, parse_order_time, trim_lower
-from souklake.jobs.catalog_history import latest_catalog_frame, price_change_events, price_history_frame
+from souklake.jobs.catalog_history import current_menu_place, price_change_events, price_history_frame
 from souklake.jobs.ingest import validate_order_files
-from souklake.operators.frames import clean_orders, first_delivery, first_per_key, item_set
+from souklake.operators.frames import clean_orders, first_delivery, first_per_key, item_set, sent_if_small
 from souklake.operators.history import asof_join, counted_before
 from souklake.session import new_work_dir
 from souklake.sources import tables
@@ -23,14 +23,17 @@ from souklake.sources.lake import Lake
 from souklake.sources.schemas import ORDER_FIELDS
 
 
-def priced_lines(orders: DataFrame, cards: DataFrame, *also: str) -> DataFrame:
+def priced_lines(orders: DataFrame, cards: DataFrame, *also: str, empty_baskets: bool = False) -> DataFrame:
     """One line per basket element of clean orders (NULL elements included), with its
     place ``item`` in the basket, the normalised SKU, the exact price in force at the order
-    time, and the columns ``also`` of its order."""
-    lines = orders.select(
-        "order_id", "customer_id", "order_time", *also, F.posexplode("products").alias("item", "_raw")
-    ).withColumn("product_sku", normalize_sku("_raw"))
-    return asof_join(lines, price_history_frame(cards), "product_sku", "order_time", ["product_price"]).drop("_raw")
+    time, and the columns ``also`` of its order. With ``empty_baskets``, an order without
+    elements has one line, without ``item``.
+
+    Prices go to the lines, unless there are too many: the lines of an order stay together.
+    """
+    items = (F.posexplode_outer if empty_baskets else F.posexplode)("products").alias("item", "_raw")
+    lines = orders.select("order_id", "customer_id", "order_time", *also, items).withColumn("product_sku", normalize_sku("_raw"))
+    return asof_join(lines, sent_if_small(price_history_frame(cards)), "product_sku", "order_time", ["product_price"]).drop("_raw")
 
 
 def _clean(spark, tables_dir):
@@ -38,20 +41,15 @@ def _clean(spark, tables_dir):
 
 
 def order_totals_asof(orders: DataFrame, cards: DataFrame) -> DataFrame:
-    """Per clean order: items, priced sum (0 when none) and unpriced items.
+    """Per clean order, with its customer and time: items, priced sum (0 when none) and
+    unpriced items.
 
     Lines are totalled per order first, so later groupings see one row per order.
     """
-    lines = priced_lines(orders, cards).groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("items"),
+    return priced_lines(orders, cards, empty_baskets=True).groupBy("order_id", "customer_id", "order_time").agg(
+        F.count("item").alias("items"),
         F.coalesce(F.sum("product_price"), F.lit(0)).alias("value"),
-        F.count_if(F.col("product_price").isNull()).alias("unpriced_items"),
-    )
-    return orders.join(lines, "order_id", "left").select(
-        *orders.columns,
-        F.coalesce("items", F.lit(0)).alias("items"),
-        F.coalesce("value", F.lit(0).cast("decimal(28,3)")).alias("value"),
-        F.coalesce("unpriced_items", F.lit(0)).alias("unpriced_items"),
+        F.count_if(F.col("item").isNotNull() & F.col("product_price").isNull()).alias("unpriced_items"),
     )
 
 
@@ -201,9 +199,7 @@ def lines_with_category(spark: SparkSession, tables_dir: str, *also: str) -> Dat
     """Priced lines of clean orders with their day and the SKU's current (trimmed) category."""
     cards = tables.catalog_cards(spark, tables_dir)
     lines = priced_lines(_clean(spark, tables_dir), cards, *also).withColumn("order_day", F.to_date("order_time"))
-    cat = latest_catalog_frame(cards).select(
-        F.col("product_sku").alias("_sku"), F.trim("product_category").alias("product_category")
-    )
+    cat = current_menu_place(cards, "product_category", "product_category")
     return lines.join(cat, lines["product_sku"] == cat["_sku"], "left")
 
 
