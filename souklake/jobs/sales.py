@@ -130,19 +130,16 @@ def unmatched_basket_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Basket texts that equal no normalised catalog SKU, with counts, and whether
     removing spaces would make them match."""
     feed = tables.order_feed(spark, tables_dir)
-    counts = (
-        feed.select("order_id", F.explode("products").alias("product_sku"))
-        .where(F.col("product_sku").isNotNull())
-        .groupBy("product_sku")
-        .agg(F.count(F.lit(1)).alias("items"), F.count_distinct("order_id").alias("orders"))
-    )
-    skus = (
+    items = feed.select("order_id", F.explode("products").alias("product_sku")).where(F.col("product_sku").isNotNull())
+    skus = sent_if_small(
         tables.catalog_cards(spark, tables_dir)
         .where(F.col("product_sku").isNotNull())
         .select(normalize_sku("product_sku").alias("_sku"))
         .distinct()
     )
-    unmatched = counts.join(skus, counts["product_sku"] == skus["_sku"], "left_anti")
+    # Most items match: they are left out before anything is counted.
+    unmatched = items.join(skus, items["product_sku"] == skus["_sku"], "left_anti").groupBy("product_sku").agg(
+        F.count(F.lit(1)).alias("items"), F.count_distinct("order_id").alias("orders"))
     flagged = unmatched.join(skus, normalize_sku(unmatched["product_sku"]) == skus["_sku"], "left")
     return flagged.select("product_sku", "items", "orders", F.col("_sku").isNotNull().alias("would_match_normalised"))
 
