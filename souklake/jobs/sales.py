@@ -9,6 +9,8 @@ order time (an as-of join on the price history).
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -213,7 +215,9 @@ def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``by_day``, ``by_city`` and ``by_category`` tell which columns a row is grouped by. Lines are
     totalled per order and category, then per customer, before they are copied for the eight
     groupings. Orders need no distinct count there: an order has one row per category, and
-    its first line marks it once where categories are taken together.
+    its first line marks it once where categories are taken together. Customers need none
+    either: the copies of a customer's rows stay in one task, which makes them one row for
+    each group, and the rows of all customers are then counted.
     """
     dims = ["order_day", "city", "product_category"]
     lines = lines_with_category(spark, tables_dir, "city").withColumn("city", trim_lower("city"))
@@ -223,11 +227,13 @@ def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_customer = per_order.groupBy("customer_id", *dims).agg(
         F.count(F.lit(1)).alias("category_orders"), *[F.sum(c).alias(c) for c in ("first_lines", "units", "value")]
     )
-    cube = per_customer.cube(*dims).agg(
-        *[(F.grouping(c) == 0).alias(f"by_{n}") for c, n in zip(dims, ("day", "city", "category"))],
-        F.count_distinct("customer_id").alias("customers"),
-        *[F.sum(c).alias(c) for c in ("category_orders", "first_lines", "units", "value")],
-    )
+    flags = ["by_day", "by_city", "by_category"]
+    subsets = F.array(*[
+        F.struct(*[F.lit(by).alias(f) for f, by in zip(flags, chosen)], *[F.when(F.lit(by), F.col(c)).alias(c) for c, by in zip(dims, chosen)])
+        for chosen in product((True, False), repeat=3)])
+    sums = [F.sum(c).alias(c) for c in ("category_orders", "first_lines", "units", "value")]
+    copies = per_customer.repartition("customer_id").select("customer_id", "category_orders", "first_lines", "units", "value", F.inline(subsets))
+    cube = copies.groupBy("customer_id", *flags, *dims).agg(*sums).groupBy(*flags, *dims).agg(F.count("customer_id").alias("customers"), *sums)
     orders = F.when(F.col("by_category"), F.col("category_orders")).otherwise(F.col("first_lines"))
     return cube.where("units > 0").select(
         "by_day", "by_city", "by_category", *dims, orders.alias("orders"), "customers", "units", money_out(F.coalesce("value", F.lit(0))).alias("revenue")
