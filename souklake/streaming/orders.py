@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from souklake.functions.columns import hour_start, money_out, normalize_sku, ntz_lit, parse_order_time
 from souklake.jobs.catalog_history import latest_catalog_frame, price_history_frame
-from souklake.operators.frames import first_delivery
+from souklake.operators.frames import first_delivery, sent_if_small
 from souklake.operators.history import asof_join
 from souklake.plans.refresh import days_touched, refresh_days
 from souklake.session import new_work_dir
@@ -168,24 +168,27 @@ CITY_SPEND = T.StructType(
 )
 
 
+def spending_of_orders(orders: DataFrame, versions: DataFrame) -> DataFrame:
+    """Orders and spend per trimmed city, at the prices in force (``versions``). An order counts
+    with its first line; one without items has a line of its own."""
+    lines = orders.select("city", "order_time", F.posexplode_outer("products").alias("item", "_raw")).withColumn(
+        "product_sku", normalize_sku("_raw")
+    )
+    priced = asof_join(lines, versions, "product_sku", "order_time", ["product_price"])
+    return priced.groupBy(F.trim("city").alias("city")).agg(
+        F.count_if(F.coalesce("item", F.lit(0)) == 0).alias("orders"),
+        F.coalesce(F.sum("product_price"), F.lit(0)).cast("decimal(38,3)").alias("spend"),
+    )
+
+
 def start_spending_by_city(feed_stream: DataFrame, cards: DataFrame, store: EpochStore, checkpoint: str) -> None:
     """Per batch: first arrivals priced at the catalog price in force, summed per
     trimmed city; the final totals are the sums over batches."""
-    versions = price_history_frame(cards)
+    versions = sent_if_small(price_history_frame(cards))
 
     def step(batch: DataFrame, epoch: int) -> None:
         orders = first_arrivals(batch, epoch, store, 48).withColumn("order_time", parse_order_time("order_date"))
-        lines = orders.select("order_id", "order_time", F.explode("products").alias("_raw")).withColumn(
-            "product_sku", normalize_sku("_raw")
-        )
-        priced = asof_join(lines, versions, "product_sku", "order_time", ["product_price"])
-        per_order = priced.groupBy("order_id").agg(F.sum("product_price").alias("_v"))
-        spend = (
-            orders.join(per_order, "order_id", "left")
-            .groupBy(F.trim("city").alias("city"))
-            .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("_v"), F.lit(0)).cast("decimal(38,3)").alias("spend"))
-        )
-        store.write(spend, "city_spend", epoch)
+        store.write(spending_of_orders(orders, versions), "city_spend", epoch)
 
     run_available(feed_stream.writeStream.foreachBatch(step), checkpoint)
 
