@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from souklake.llm.jobs import documents_without_repeats
 from souklake.llm.repeats import readable, remove_repeats
 
 
@@ -76,3 +77,11 @@ def test_passages_of_many_short_words(spark):
         rest = len(a + b) + (len(p) if p is short else 0)
         assert rest - 2 <= len(kept[i]) <= rest + 1 and kept[i][:10] == a[:10] and kept[i][-10:] == b[-10:]
     assert kept[6] == kept[7] == []
+
+
+def test_documents_come_with_their_remaining_text(spark, tmp_path):
+    passage = " ".join(f"word{i}" for i in range(90))  # texts made up for the test
+    rows = [("a", f"first {passage}"), ("b", f"{passage} last"), ("c", "short"), ("d", None)]
+    spark.createDataFrame(rows, "doc_id string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.text for r in documents_without_repeats(spark, str(tmp_path)).collect()}
+    assert {k: v and v.strip() for k, v in found.items()} == {"a": "first", "b": "last", "c": "short", "d": None}
