@@ -1,8 +1,8 @@
 """Market-basket analysis over deduplicated orders: frequent item sets,
 association rules and frequently co-bought pairs.
 
-Mining uses Spark's parallel FP-growth, which splits transactions into
-item-conditional groups instead of listing every pair of every basket.
+Item sets and rules come from Spark's parallel FP-growth, which splits
+transactions into item-conditional groups. Pairs are listed and counted.
 A transaction is an order's set of distinct normalised SKUs; orders with an
 empty set still count as transactions.
 """
@@ -55,15 +55,18 @@ def association_rules(spark: SparkSession, tables_dir: str, min_support: float =
     )
 
 
+def pair_counts(tx: DataFrame, min_orders: int) -> DataFrame:
+    """Pairs ``sku_a < sku_b`` that at least ``min_orders`` of the sorted item sets ``tx(items)`` hold.
+
+    Each item is paired with those after it in its set. Pairs are counted before the shuffle,
+    so their number grows with the baskets and not with the larger sets that they share.
+    """
+    later = F.expr("slice(items, _at + 2, size(items))")
+    firsts = tx.select("items", F.posexplode("items").alias("_at", "sku_a")).select("sku_a", later.alias("_later"))
+    pairs = firsts.select("sku_a", F.explode("_later").alias("sku_b"))
+    return pairs.groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
+
+
 def product_pair_counts(spark: SparkSession, tables_dir: str, min_orders: int = 5) -> DataFrame:
     """Unordered SKU pairs bought together in at least ``min_orders`` orders."""
-    tx = transactions(tables.order_feed(spark, tables_dir))
-    n = tx.count()
-    if n == 0:
-        return spark.createDataFrame([], "sku_a string, sku_b string, orders bigint")
-    # FP-growth keeps sets with count >= ceil(support x n); this support gives exactly min_orders.
-    support = (min_orders - 0.5) / n
-    sets = frequent_itemsets_frame(tx, min(support, 1.0)).where(F.col("size") == 2)
-    return sets.select(
-        F.col("items")[0].alias("sku_a"), F.col("items")[1].alias("sku_b"), F.col("freq").alias("orders")
-    ).where(F.col("orders") >= min_orders)
+    return pair_counts(transactions(tables.order_feed(spark, tables_dir)), min_orders)
