@@ -40,6 +40,20 @@ def test_segments_cover_customers_once(spark, mid_dir):
     assert {r.segment for r in rows} == {0, 1, 2, 3}
 
 
+def test_best_items_come_from_all_blocks(spark, monkeypatch):
+    """Equal to a full multiplication, with several blocks and tasks on either side."""
+    for name, size in {"USER_BLOCK": 16, "ITEM_BLOCK": 9, "ITEM_SHARE": 40}.items():
+        monkeypatch.setattr(models, name, size)
+    rng = np.random.default_rng(1)
+    users, items = rng.normal(size=(50, 4)).astype("float32"), rng.normal(size=(100, 4)).astype("float32")
+    frame = lambda m: spark.createDataFrame([(i, [float(v) for v in r]) for i, r in enumerate(m)], "id int, features array<float>")
+    got = {(r.user, r["rank"]): r.item for r in models.best_items(frame(users), frame(items), 10).collect()}
+    best = np.argsort(-(users @ items.T), axis=1)[:, :10]
+    assert got == {(u, k + 1): i for u, row in enumerate(best.tolist()) for k, i in enumerate(row)}
+    few = models.best_items(frame(users), frame(items[:3]), 10)  # fewer items than asked for
+    assert few.count() == 150
+
+
 def test_recommendations_beat_random_on_held_out_orders(spark, mid_dir):
     from souklake.operators.frames import clean_orders
     from souklake.sources import tables
