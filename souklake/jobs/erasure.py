@@ -84,8 +84,8 @@ def erase_customers(spark: SparkSession, tables_dir: str, customer_ids: Sequence
     kept.write.mode("overwrite").parquet(lake.path("bronze", "customer_seed"))
 
     erased = without_personal_data(marked(tables.order_feed(spark, tables_dir), digests, secret), secret)
-    erased.write.mode("overwrite").parquet(lake.path("bronze", "order_feed"))
+    erased.write.mode("overwrite").options(**lake.options).parquet(lake.path("bronze", "order_feed"))
     stored = spark.read.schema(erased.schema).parquet(lake.path("bronze", "order_feed"))
-    BronzeZone(spark, lake.path("bronze", "landed")).land(stored, "orders", ORDER_FIELDS)
+    BronzeZone(spark, lake.path("bronze", "landed")).land_in_place(stored, "orders", ORDER_FIELDS, compression="gzip")
     refresh_all(lake, stored.drop("erased"), tables.catalog_cards(spark, tables_dir))
     return stored

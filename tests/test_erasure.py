@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ def test_all_rows_of_a_person_are_erased(spark, work):
     for path in sorted({str(p.parent) for p in Path(lake.root).rglob("*.parquet")}):
         stored = " ".join(str(r).lower() for r in spark.read.parquet(path).collect())
         assert not any(f"'{v}'" in stored for v in ("c1", "c2", "c9", "two@example.com", "one@example.com", "+216 1", "+2161")), path
-    landed = "".join(p.read_text() for p in Path(lake.root).rglob("*.json"))
+    landed = "".join(gzip.open(p, "rt").read() for p in Path(lake.root).rglob("*.json.gz"))
     assert "C3" in landed and not any(v in landed for v in ('"C1"', '"C2"', '"C9"', "wo@", "one@", "+216"))
 
 

@@ -5,8 +5,10 @@ from pathlib import Path
 from pyspark.sql.readwriter import DataFrameWriter
 
 from souklake.jobs.daily import daily_refresh_from_bronze
+from souklake.sources import bronze, tables
+from souklake.sources.bronze import BronzeZone
 from souklake.sources.lake import OPEN_FILES, Lake
-from souklake.sources import tables
+from souklake.sources.schemas import ORDER_FIELDS, ORDER_RECORD
 
 
 def test_days_are_written_without_a_sort(spark, work, monkeypatch):
@@ -30,3 +32,27 @@ def test_landed_files_of_a_refresh_are_compressed(spark, small_dir, work):
     assert landed and all(p.name.endswith(".json.gz") for p in landed)
     ordered = tables.order_feed(spark, small_dir).where("size(products) > 0").select("order_id").distinct()
     assert lines.select("order_id").distinct().count() == ordered.count()
+
+
+def test_orders_in_landing_order_are_landed_where_they_lie(spark, small_dir, work, monkeypatch):
+    """The same records land either way; only those that lie across each other are dealt out."""
+    dealt, wrap = [], bronze.wrap_envelopes
+    monkeypatch.setattr(bronze, "wrap_envelopes", lambda *a, **b: (dealt.append(1), wrap(*a, **b))[1])
+    feed = tables.order_feed(spark, small_dir)
+    zone = BronzeZone(spark, work)
+    zone.land_in_place(feed.repartitionByRange(3, "landed_at"), "sorted", ORDER_FIELDS, compression="gzip")
+    assert not dealt
+    zone.land_in_place(feed.repartition(8), "mixed", ORDER_FIELDS)
+    assert dealt
+    a, b = (zone.read(name, ORDER_RECORD) for name in ("sorted", "mixed"))
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty() and a.count() == feed.count()
+
+
+def test_lake_files_are_small(spark, work):
+    """Days and keyed tables are stored with the codec that takes the least space."""
+    lake, rows = Lake(spark, work), spark.sql("select 1 id, 2024 year, 3 month, 5 day")
+    lake.replace_days(rows, "silver", "replaced", [])
+    lake.append(rows, "silver", "appended")
+    lake.replace_table(rows, "silver", "keyed")
+    for table in ("replaced", "appended", "keyed"):
+        assert [p.name for p in Path(work, "silver", table).rglob("part-*") if not p.name.endswith(".zstd.parquet")] == []
